@@ -18,6 +18,7 @@ CELL = "decimal(20,2)"
 TOP_PAIRS = 5
 TOP_ACCOUNTS = 3
 OVERSPENDING_YEARS = 4
+RANK_DECIMALS = 12
 
 
 def category_correlation(ledger: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
@@ -65,13 +66,16 @@ def category_correlation(ledger: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     cov = n * sxy - F.col("sx") * F.col("sy")
     var_a = n * F.col("sxx") - F.col("sx") * F.col("sx")
     var_b = n * F.col("syy") - F.col("sy") * F.col("sy")
+    r = cov.cast("double") / F.sqrt(var_a.cast("double") * var_b.cast("double"))
     scored = (pairs.filter((var_a > 0) & (var_b > 0))
               .select("ledger_id", "account_a", "account_b", "months",
-                      (cov.cast("double") / F.sqrt(var_a.cast("double") * var_b.cast("double")))
-                      .alias("correlation")))
+                      F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("correlation")))
     out = []
-    for direction, order in (("positive", F.col("correlation").desc()),
-                             ("negative", F.col("correlation").asc())):
+    # Rank on r rounded to 12 decimals: pairs that correlate equally (often
+    # exactly +1 or -1) differ by a rounding error in the last bits, and must
+    # fall to the name order instead.
+    tie_safe = F.round("correlation", RANK_DECIMALS)
+    for direction, order in (("positive", tie_safe.desc()), ("negative", tie_safe.asc())):
         w = Window.partitionBy("ledger_id").orderBy(order, "account_a", "account_b")
         out.append(scored.withColumn("rank", F.row_number().over(w).cast("int"))
                    .filter(F.col("rank") <= k)

@@ -16,9 +16,59 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "current_lines": (),
     "clean_ledger": ("current_lines",),
     "rejected_lines": ("current_lines",),
+    "upload_validation": (),
     "monthly_summary": ("clean_ledger",),
+    "year_totals": ("monthly_summary",),
+    "period_spine": ("year_totals",),
+    "spending_rows": ("clean_ledger",),
+    "filled_rows": ("spending_rows",),
+    "spending_view": ("spending_rows",),
+    "with_calendar": ("clean_ledger",),
+    "filter_years": ("clean_ledger",),
+    "filter_period": ("clean_ledger",),
+    "filter_accounts": ("spending_rows",),
+    "period_totals": ("monthly_summary",),
+    "available_years": ("monthly_summary",),
+    "latest_month": ("clean_ledger",),
+    "ytd_totals": ("year_totals",),
+    "balance_snapshot": ("monthly_summary",),
+    "comparison_basis": ("period_spine",),
+    "income_overview": ("period_spine",),
+    "expense_overview": ("period_spine",),
+    "debt_overview": ("period_spine",),
+    "cash_overview": ("period_spine",),
+    "balance_composition": ("year_totals",),
+    "income_to_expense_ratio": ("period_spine",),
+    "cash_to_debt_ratio": ("period_spine",),
+    "debt_to_income_ratio": ("period_spine",),
+    "annual_income_expense_ratio": ("year_totals",),
+    "annual_cash_debt_ratio": ("year_totals",),
     "income_vs_expenses": ("monthly_summary",),
+    "income_vs_expenses_selected": ("clean_ledger",),
+    "account_ranking": ("clean_ledger",),
+    "spending_group_ranking": ("spending_rows",),
+    "period_account_ranking": ("clean_ledger",),
+    "top_categories": ("spending_rows",),
+    "top_transactions": ("filled_rows",),
+    "distinct_accounts": ("spending_rows",),
+    "accounts_by_group": ("spending_rows",),
+    "top_accounts_by_group": ("spending_rows",),
+    "merchant_key": ("filled_rows",),
+    "merchant_summary": ("filled_rows",),
+    "top_merchants": ("merchant_summary",),
+    "search_transactions": ("spending_rows",),
+    "search_accounts": ("spending_rows",),
+    "income_breakdown": ("clean_ledger",),
+    "expense_breakdown": ("spending_rows",),
+    "monthly_pivot_wide": ("spending_rows",),
+    "category_correlation": ("clean_ledger",),
+    "overspending": ("monthly_summary",),
+    "expense_concentration": ("spending_rows",),
+    "annual_trends": ("year_totals",),
+    "period_overview": ("income_overview", "expense_overview", "debt_overview", "cash_overview", "income_to_expense_ratio", "cash_to_debt_ratio", "debt_to_income_ratio", "comparison_basis"),
 }
+# Building blocks that are not queries of their own.
+INTERNAL = ("current_lines", "year_totals", "period_spine", "spending_rows", "filled_rows")
 
 
 def sql_text(name: str) -> str:
@@ -42,4 +92,4 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Query names that have reference SQL (internal steps excluded)."""
-    return [n for n in DEPENDENCIES if n != "current_lines"]
+    return [n for n in DEPENDENCIES if n not in INTERNAL]
