@@ -1,0 +1,226 @@
+"""An incrementally maintained ledger store: clean lines, quarantine, applied
+uploads and the monthly summary, kept current as uploads arrive.
+
+Layout: one Parquet dataset under ``root``, partitioned by ``bucket`` -- a
+hash of ``ledger_id`` -- with a ``kind`` column:
+
+* ``line``     -- a clean ledger row;
+* ``rejected`` -- a line of an applied upload that fails the parsing rules;
+* ``applied``  -- the upload currently applied for a ``(ledger_id, file_name)``;
+* ``month``    -- a monthly summary row.
+
+Every piece of state about a ledger lives in that ledger's bucket, so a merge
+rewrites only the buckets of the ledgers it touches, with one dynamic
+partition overwrite. Each bucket moves from its old to its new state as a
+whole, and the merge is idempotent: applying a batch again, or again after a
+failure part-way through, leaves the store as one clean application would.
+
+Merge rule for a batch of candidate uploads (and the lines at hand for them):
+per file, the newest candidate by ``(uploaded_at, upload_id)`` is compared
+with the applied upload. Newer: the file's rows are replaced by the
+candidate's valid lines. The same upload: its lines are added (lines already
+present are kept once). Older: nothing changes. The monthly summary is then
+recomputed for exactly the ledger-months that lost or gained rows.
+
+A production deployment would keep the same layout in a transactional table
+format; plain Parquet replaces a partition by delete-then-rename, so a crash
+during that commit can lose a bucket until the batch is re-applied from its
+source.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlens.operators.cleaning import distinct_lines, parse_lines, to_clean, to_rejected
+from ledgerlens.operators.summary import SUMMARY_COLUMNS, monthly_summary
+
+DEFAULT_BUCKETS = 256
+
+STORE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("ledger_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("uploaded_at", T.TimestampType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("txn_date", T.DateType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("account", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("memo", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("date_raw", T.StringType()),
+    T.StructField("amount_raw", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    *[T.StructField(m, T.DecimalType(28, 2)) for m in
+      ("income", "spending", "payments", "debt", "cash")],
+    *[T.StructField(f"{m}_rows", T.LongType()) for m in
+      ("income", "spending", "payments", "debt", "cash", "other")],
+    T.StructField("bucket", T.IntegerType()),
+])
+STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
+LEDGER_COLUMNS = ["ledger_id", "upload_id", "line_no", "txn_date", "category", "account",
+                  "description", "amount", "memo"]
+FILE_KEY = ["ledger_id", "file_name"]
+
+
+def _conform(df: DataFrame, kind: str, bucket_count: int) -> DataFrame:
+    """Project ``df`` onto the store schema (missing columns null)."""
+    cols = []
+    for field in STORE_SCHEMA.fields:
+        if field.name == "kind":
+            cols.append(F.lit(kind).alias("kind"))
+        elif field.name == "bucket":
+            cols.append(F.pmod(F.xxhash64("ledger_id"), F.lit(bucket_count)).cast("int")
+                        .alias("bucket"))
+        elif field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+class LedgerStore:
+    """A ledger store at ``root`` (a folder on the cluster's shared storage)."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS,
+                 staging_root: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.staging_root = (staging_root or f"{self.root}_staging").rstrip("/")
+
+    # ---- reading ------------------------------------------------------------
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def table(self) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self.root)
+
+    def clean_ledger(self) -> DataFrame:
+        return self.table().filter(F.col("kind") == "line").select(*LEDGER_COLUMNS)
+
+    def rejected_lines(self) -> DataFrame:
+        return self.table().filter(F.col("kind") == "rejected").select(
+            "upload_id", "line_no", "ledger_id", "reason", "date_raw", "amount_raw")
+
+    def applied_uploads(self) -> DataFrame:
+        return self.table().filter(F.col("kind") == "applied").select(
+            "ledger_id", "file_name", "upload_id", "uploaded_at")
+
+    def monthly_summary(self) -> DataFrame:
+        return self.table().filter(F.col("kind") == "month").select(*SUMMARY_COLUMNS)
+
+    # ---- merging ------------------------------------------------------------
+
+    def merge(self, candidates: DataFrame, lines: DataFrame) -> int:
+        """Apply candidate uploads with the lines available for them.
+
+        ``candidates`` has upload_id, ledger_id, file_name, uploaded_at;
+        ``lines`` has the raw line columns. Returns the number of files whose
+        state changed (0 when the batch was already applied).
+        """
+        key = F.struct("uploaded_at", "upload_id")
+        newest = (candidates.groupBy(*FILE_KEY).agg(F.max(key).alias("cand"))
+                  .select(*FILE_KEY, F.col("cand.uploaded_at").alias("uploaded_at"),
+                          F.col("cand.upload_id").alias("upload_id")))
+        store = self.table()
+        applied = (store.filter(F.col("kind") == "applied")
+                   .select(*FILE_KEY, F.struct("uploaded_at", "upload_id").alias("applied")))
+        decided = (newest.join(applied, FILE_KEY, "left")
+                   .withColumn("action",
+                               F.when(F.col("applied").isNull()
+                                      | (F.struct("uploaded_at", "upload_id") > F.col("applied")),
+                                      "replace")
+                               .when(F.col("applied.upload_id") == F.col("upload_id"), "add")
+                               .otherwise("ignore"))
+                   .filter(F.col("action") != "ignore")
+                   .withColumn("bucket", F.pmod(F.xxhash64("ledger_id"), F.lit(self.buckets))
+                               .cast("int")))
+        winners_dir = f"{self.staging_root}/{uuid.uuid4().hex}"
+        decided.write.parquet(f"{winners_dir}/decided")
+        decided = self.spark.read.parquet(f"{winners_dir}/decided")
+        # The set of touched buckets is bounded by the bucket count.
+        touched = [r.bucket for r in decided.select("bucket").distinct().collect()]
+        if not touched:
+            return 0
+
+        incoming = parse_lines(distinct_lines(
+            lines.join(decided.select("upload_id", "file_name", "uploaded_at"), "upload_id")
+            .drop("received_at")))
+        new_lines = _conform(to_clean(incoming).join(
+            decided.select("upload_id", "file_name", "uploaded_at"), "upload_id"),
+            "line", self.buckets)
+        new_rejected = _conform(to_rejected(incoming).join(
+            decided.select("upload_id", "file_name", "uploaded_at"), "upload_id"),
+            "rejected", self.buckets)
+
+        old = store.filter(F.col("bucket").isin(touched))
+        replaced = decided.filter(F.col("action") == "replace").select(*FILE_KEY)
+        old_rows = old.filter(F.col("kind").isin("line", "rejected"))
+        kept_rows = old_rows.join(replaced, FILE_KEY, "left_anti")
+        removed_lines = old_rows.filter(F.col("kind") == "line").join(replaced, FILE_KEY,
+                                                                       "left_semi")
+        rows = (kept_rows.unionByName(new_lines).unionByName(new_rejected)
+                .dropDuplicates(["kind", "upload_id", "line_no"]))
+
+        registry = (old.filter(F.col("kind") == "applied")
+                    .join(decided.select(*FILE_KEY), FILE_KEY, "left_anti")
+                    .unionByName(_conform(decided, "applied", self.buckets)))
+
+        staged_rows_path = f"{winners_dir}/rows"
+        rows.write.parquet(staged_rows_path)
+        staged_rows = self.spark.read.schema(STORE_SCHEMA).parquet(staged_rows_path)
+
+        month_key = ["ledger_id", "year", "month"]
+        changed = (removed_lines.unionByName(new_lines)
+                   .select("ledger_id", F.year("txn_date").alias("year"),
+                           F.month("txn_date").alias("month")).distinct())
+        recomputed = monthly_summary(
+            staged_rows.filter(F.col("kind") == "line")
+            .join(changed, (staged_rows.ledger_id == changed.ledger_id)
+                  & (F.year("txn_date") == changed.year)
+                  & (F.month("txn_date") == changed.month), "left_semi"))
+        months = (old.filter(F.col("kind") == "month").join(changed, month_key, "left_anti")
+                  .unionByName(_conform(recomputed, "month", self.buckets)))
+
+        state = staged_rows.unionByName(registry).unionByName(months)
+        staged_state = f"{winners_dir}/state"
+        state.write.partitionBy("bucket").parquet(staged_state)
+        (self.spark.read.schema(STORE_SCHEMA).parquet(staged_state)
+         .select(*STORE_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.root))
+        self._remove_own(winners_dir)
+        return len(touched)
+
+    def _remove_own(self, path: str) -> None:
+        """Delete a staging folder this merge created."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+    def apply_uploads(self, uploads: DataFrame, lines: DataFrame) -> int:
+        """Apply a batch of uploads; ``lines`` may hold more than their lines."""
+        batch = uploads.select("upload_id", "ledger_id", "file_name", "uploaded_at")
+        return self.merge(batch, lines.join(batch.select("upload_id"), "upload_id", "left_semi"))
+
+    def apply_lines(self, lines: DataFrame, uploads: DataFrame) -> int:
+        """Apply arriving lines; their uploads' metadata comes from ``uploads``."""
+        present = lines.select("upload_id").distinct()
+        candidates = uploads.join(present, "upload_id", "left_semi").select(
+            "upload_id", "ledger_id", "file_name", "uploaded_at")
+        return self.merge(candidates, lines)
