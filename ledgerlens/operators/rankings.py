@@ -9,11 +9,12 @@ Ties are broken by account name in code-point order, so ranks are stable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.summary import MONEY
-from ledgerlens.operators.views import INCOME, SPENDING_CATEGORIES, spend_group, spending_rows
+from ledgerlens.operators.views import (INCOME, SPENDING_CATEGORIES, spend_group, spending_rows,
+                                        with_period_keys)
 
 TOP_K = 5
 
@@ -46,25 +47,14 @@ def spending_group_ranking(ledger: DataFrame) -> DataFrame:
         "ledger_id", "spend_group", "account", "total", "rank")
 
 
-def _with_periods(monthly: DataFrame, keys: list[str], value_cols: list[Column]) -> DataFrame:
-    """Monthly rows plus their year rollup (month 0), aggregated from the months."""
-    yearly = (monthly.groupBy(*[k for k in keys if k != "month"])
-              .agg(*value_cols).withColumn("month", F.lit(0)))
-    return monthly.unionByName(yearly.select(*monthly.columns))
-
-
-def monthly_account_totals(ledger: DataFrame) -> DataFrame:
-    """Per ledger, month, measure group and account (null kept): total and rows.
-
-    ``group`` is 'income' or the spending group of the row.
-    """
+def period_account_totals(ledger: DataFrame) -> DataFrame:
+    """Per ledger, period (months 1-12 and month 0) , measure group and account
+    (null kept): total and rows. ``group`` is 'income' or the spending group."""
     cat = F.col("category")
-    rows = ledger.filter(cat.isin(INCOME, *SPENDING_CATEGORIES))
+    rows = with_period_keys(ledger.filter(cat.isin(INCOME, *SPENDING_CATEGORIES)))
     group = F.when(cat == INCOME, "income").otherwise(spend_group())
     value = F.when(cat == INCOME, F.col("amount")).otherwise(-F.col("amount"))
-    return (rows.groupBy("ledger_id", F.year("txn_date").alias("year"),
-                         F.month("txn_date").alias("month"), group.alias("group"),
-                         "account")
+    return (rows.groupBy("ledger_id", "year", "month", group.alias("group"), "account")
             .agg(F.sum(value).cast(MONEY).alias("total"),
                  F.count(F.lit(1)).alias("rows")))
 
@@ -72,28 +62,26 @@ def monthly_account_totals(ledger: DataFrame) -> DataFrame:
 def period_account_ranking(ledger: DataFrame) -> DataFrame:
     """Per ledger and period, accounts ranked within income, each spending group
     and all spending together -- the summary page's account choices."""
-    monthly = monthly_account_totals(ledger).filter(F.col("account").isNotNull())
-    groups = monthly.select("ledger_id", "year", "month", F.col("group").alias("measure"),
-                            "account", "total")
-    spending = (monthly.filter(F.col("group") != "income")
-                .groupBy("ledger_id", "year", "month", "account")
-                .agg(F.sum("total").cast(MONEY).alias("total"))
-                .select("ledger_id", "year", "month", F.lit("spending").alias("measure"),
-                        "account", "total"))
-    both = groups.unionByName(spending)
-    keys = ["ledger_id", "measure", "year", "month", "account"]
-    periods = _with_periods(both, keys, [F.sum("total").cast(MONEY).alias("total")])
-    return rank_by_total(periods, ["ledger_id", "measure", "year", "month"]).select(
+    cat = F.col("category")
+    rows = with_period_keys(ledger.filter(F.col("account").isNotNull()
+                                          & cat.isin(INCOME, *SPENDING_CATEGORIES)))
+    # A spending row counts for its group and for all spending.
+    measures = F.when(cat == INCOME, F.array(F.lit("income"))).otherwise(
+        F.array(spend_group(), F.lit("spending")))
+    value = F.when(cat == INCOME, F.col("amount")).otherwise(-F.col("amount"))
+    totals = (rows.select("ledger_id", "year", "month", "account", value.alias("value"),
+                          F.explode(measures).alias("measure"))
+              .groupBy("ledger_id", "measure", "year", "month", "account")
+              .agg(F.sum("value").cast(MONEY).alias("total")))
+    return rank_by_total(totals, ["ledger_id", "measure", "year", "month"]).select(
         "ledger_id", "measure", "year", "month", "account", "total", "rank")
 
 
 def spending_account_periods(ledger: DataFrame) -> DataFrame:
     """Spending per ledger, period (months and month 0) and account, null account kept."""
-    monthly = (monthly_account_totals(ledger).filter(F.col("group") != "income")
-               .groupBy("ledger_id", "year", "month", "account")
-               .agg(F.sum("total").cast(MONEY).alias("total")))
-    return _with_periods(monthly, ["ledger_id", "year", "month", "account"],
-                         [F.sum("total").cast(MONEY).alias("total")])
+    rows = with_period_keys(spending_rows(ledger))
+    return (rows.groupBy("ledger_id", "year", "month", "account")
+            .agg(F.sum("value").cast(MONEY).alias("total")))
 
 
 def top_categories(ledger: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -134,17 +122,13 @@ def distinct_accounts(ledger: DataFrame) -> DataFrame:
 def top_accounts_by_group(ledger: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k largest spending accounts of each period, listed under every group
     in which the name has rows that period."""
-    monthly = (monthly_account_totals(ledger)
-               .filter((F.col("group") != "income") & F.col("account").isNotNull()))
-    by_group = _with_periods(
-        monthly.select("ledger_id", "year", "month", "group", "account", "total", "rows"),
-        ["ledger_id", "year", "month", "group", "account"],
-        [F.sum("total").cast(MONEY).alias("total"), F.sum("rows").alias("rows")])
-    overall = (by_group.groupBy("ledger_id", "year", "month", "account")
-               .agg(F.sum("total").cast(MONEY).alias("total")))
-    top = rank_by_total(overall, ["ledger_id", "year", "month"]).filter(F.col("rank") <= k)
-    return (by_group.filter(F.col("rows") > 0)
-            .select("ledger_id", "year", "month", F.col("group").alias("spend_group"), "account")
-            .join(top.select("ledger_id", "year", "month", "account", "rank"),
-                  ["ledger_id", "year", "month", "account"])
-            .select("ledger_id", "year", "month", "spend_group", "account", "rank"))
+    by_group = (period_account_totals(ledger)
+                .filter((F.col("group") != "income") & F.col("account").isNotNull()))
+    period = ["ledger_id", "year", "month"]
+    account_total = F.sum("total").over(Window.partitionBy(*period, "account"))
+    ranked = by_group.withColumn("account_total", account_total).withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy(*period).orderBy(
+            F.col("account_total").desc(), F.col("account").asc())).cast("int"))
+    return (ranked.filter((F.col("rank") <= k) & (F.col("rows") > 0))
+            .select("ledger_id", "year", "month", F.col("group").alias("spend_group"),
+                    "account", "rank"))

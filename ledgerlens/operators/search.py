@@ -5,9 +5,8 @@ matched anywhere in the lower-cased raw description. An empty term matches
 every row; a null description never matches a non-empty term.
 
 The batch form runs every logged search. Each search is joined to its own
-ledger's spending rows on the narrowest key its period allows -- ledger and
-month, ledger and year, or ledger alone for all-time searches -- so no search
-scans rows outside its period. Invalid patterns are found on the JVM before
+ledger's spending rows of its own period only -- ledger and month, ledger and
+year, or ledger alone for all-time searches -- in a single equi-join. Invalid patterns are found on the JVM before
 matching and reported, never raised.
 """
 
@@ -54,34 +53,34 @@ def prepared_searches(searches: DataFrame) -> DataFrame:
             .withColumn("invalid_term", ~term_is_valid(F.col("pattern"))))
 
 
+ALL_TIME = -1
+
+
 def search_matches(ledger: DataFrame, searches: DataFrame) -> DataFrame:
     """(search, spending row) pairs: the search's ledger and period, term matched.
 
     ``searches`` comes from ``prepared_searches``; invalid terms are skipped.
+    Each spending row is keyed three ways -- all time, its year, its month --
+    and each search by its own period, so one equi-join on (ledger, year,
+    month) pairs every search only with rows of its period.
     """
     rows = spending_rows(ledger).select(
         "ledger_id", "upload_id", "line_no", "txn_date", "account", "description", "value",
-        F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
+        F.explode(F.array(
+            F.struct(F.lit(ALL_TIME).alias("k_year"), F.lit(ALL_TIME).alias("k_month")),
+            F.struct(F.year("txn_date").alias("k_year"), F.lit(0).alias("k_month")),
+            F.struct(F.year("txn_date").alias("k_year"), F.month("txn_date").alias("k_month")),
+        )).alias("k")).select("*", "k.k_year", "k.k_month").drop("k")
     valid = searches.filter(~F.col("invalid_term")).select(
         "search_id", "ledger_id", F.col("year").alias("s_year"),
-        F.col("month").alias("s_month"), "pattern")
-    all_time = valid.filter(F.col("s_year").isNull())
-    by_year = valid.filter(F.col("s_year").isNotNull() & (F.coalesce("s_month", F.lit(0)) == 0))
-    by_month = valid.filter(F.col("s_year").isNotNull() & (F.col("s_month") > 0))
-    parts = [
-        all_time.join(rows, "ledger_id"),
-        by_year.join(rows, (by_year.ledger_id == rows.ledger_id)
-                     & (by_year.s_year == rows.year)).drop(rows.ledger_id),
-        by_month.join(rows, (by_month.ledger_id == rows.ledger_id)
-                      & (by_month.s_year == rows.year)
-                      & (by_month.s_month == rows.month)).drop(rows.ledger_id),
-    ]
-    cols = ["search_id", "ledger_id", "s_year", "s_month", "pattern", "upload_id",
-            "line_no", "txn_date", "account", "description", "value"]
-    out = parts[0].select(*cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out.filter(matches_term(F.col("description"), F.col("pattern"))).drop("pattern")
+        F.col("month").alias("s_month"), "pattern",
+        F.coalesce(F.col("year"), F.lit(ALL_TIME)).alias("k_year"),
+        F.when(F.col("year").isNull(), F.lit(ALL_TIME))
+        .otherwise(F.coalesce(F.col("month"), F.lit(0))).alias("k_month"))
+    pairs = valid.join(rows, ["ledger_id", "k_year", "k_month"])
+    return (pairs.filter(matches_term(F.col("description"), F.col("pattern")))
+            .select("search_id", "ledger_id", "s_year", "s_month", "upload_id", "line_no",
+                    "txn_date", "account", "description", "value"))
 
 
 def search_accounts_batch(ledger: DataFrame, searches: DataFrame) -> DataFrame:

@@ -124,6 +124,17 @@ def filter_accounts(spending: DataFrame, payments: Iterable[str] = (),
     return spending.filter(F.col("account").isin(*names))
 
 
+def with_period_keys(df: DataFrame) -> DataFrame:
+    """Each row twice: under its month (``month`` 1-12) and its whole year (0).
+
+    Aggregating the result gives month and year totals in one pass over the
+    rows, instead of a second aggregation over the first one's output (which
+    Spark would plan as a second read of everything upstream).
+    """
+    return (df.withColumn("year", F.year("txn_date"))
+            .withColumn("month", F.explode(F.array(F.month("txn_date"), F.lit(0)))))
+
+
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
 
