@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import (matches_term, normalize_term, normalize_term_text,
                                        term_is_valid)
 from ledgerlens.operators.rankings import accounts_by_group
-from ledgerlens.operators.views import spending_rows
+from ledgerlens.operators.views import filter_period, spending_rows
 
 
-def search_transactions(ledger: DataFrame, term: str) -> DataFrame:
-    """Spending rows whose description matches ``term``."""
+def search_transactions(ledger: DataFrame, term: str, regex: bool = True) -> DataFrame:
+    """Spending rows whose description matches ``term`` (plain text with ``regex=False``)."""
     pattern = F.lit(normalize_term_text(term))
-    rows = spending_rows(ledger).filter(matches_term(F.col("description"), pattern))
+    rows = spending_rows(ledger).filter(matches_term(F.col("description"), pattern, regex))
     return rows.select("upload_id", "line_no", "ledger_id", "txn_date", "account",
                        "description", "value")
 
@@ -38,10 +38,15 @@ def _rank_accounts(matches: DataFrame, keys: list[str]) -> DataFrame:
     return firsts.withColumn("first_seen_rank", F.row_number().over(w).cast("int"))
 
 
-def search_accounts(ledger: DataFrame, term: str) -> DataFrame:
-    """Accounts with a matching transaction over all time, under every spending
-    group in which the name occurs in the ledger."""
-    ranked = _rank_accounts(search_transactions(ledger, term), ["ledger_id"])
+def search_accounts(ledger: DataFrame, term: str, year: int | None = None, month: int = 0,
+                    regex: bool = True) -> DataFrame:
+    """Accounts with a matching transaction -- over all time, or in one year or
+    month -- under every spending group in which the name occurs in the
+    ledger over all time."""
+    matches = search_transactions(ledger, term, regex)
+    if year is not None:
+        matches = filter_period(matches, year, month)
+    ranked = _rank_accounts(matches, ["ledger_id"])
     return (ranked.join(accounts_by_group(ledger), ["ledger_id", "account"])
             .select("ledger_id", "spend_group", "account", "first_seen_rank"))
 

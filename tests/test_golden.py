@@ -160,3 +160,23 @@ def test_top_accounts_by_group(ledger):
         ("payments", "Mortgage"), ("utilities_insurance", "Auto"),
         ("utilities_insurance", "Electric"), ("general", "Auto"), ("general", "Groceries"),
         ("general", "Shopping")}
+
+
+def test_literal_search_and_filtered_breakdown(ledger):
+    # As a pattern "c.ty" matches "City Power"; as plain text it needs a dot.
+    assert search.search_transactions(ledger, "fresh m").count() == 2
+    assert search.search_transactions(ledger, "c.ty", regex=False).count() == 0
+    assert search.search_transactions(ledger, "c.ty").count() == 1
+    rows = breakdowns.expense_breakdown(ledger, accounts=["Groceries"], term="fresh") \
+        .filter("year = 2024 AND month = 0").collect()
+    assert {(r.account, float(r.amount)) for r in rows} == {("Groceries", 300.0)}
+    assert breakdowns.expense_breakdown(ledger, accounts=[]).count() == 0
+
+
+def test_align_periods_fills_missing_side(spark):
+    schema = "ledger_id int, grain string, period_start int, total double"
+    inc = spark.createDataFrame([(0, "month", 1, 5.0)], schema)
+    spd = spark.createDataFrame([(0, "month", 2, 3.0)], schema)
+    rows = sorted(trends.align_periods(inc, spd).collect())
+    got = [(r.period_start, float(r.income), float(r.spending)) for r in rows]
+    assert got == [(1, 5.0, 0.0), (2, 0.0, 3.0)]
