@@ -36,6 +36,18 @@ def _all_rows() -> Column:
             + F.col("cash_rows") + F.col("other_rows"))
 
 
+def _month_slots(column: str, dtype: str) -> Column:
+    """Aggregate: a 12-slot array of ``column`` summed per month (0 when absent).
+
+    Written as one SQL expression: the 12 conditional sums are plain
+    aggregate buffers, so the whole year-facts aggregate stays a hash
+    aggregate that combines map-side.
+    """
+    slots = ", ".join(f"cast(coalesce(sum(if(month = {k}, {column}, null)), 0) as {dtype})"
+                      for k in MONTHS)
+    return F.expr(f"array({slots})")
+
+
 def year_facts(summary: DataFrame) -> DataFrame:
     """One row per ledger and year with any row, with this and last year's facts.
 
@@ -51,10 +63,8 @@ def year_facts(summary: DataFrame) -> DataFrame:
             F.sum(m).cast(MONEY).alias(f"{m}_total"),
             F.sum(rows).alias(f"{m}_rows"),
             F.max(F.when(rows > 0, F.col("month"))).alias(f"{m}_last"),
-            F.array(*[F.coalesce(F.sum(F.when(F.col("month") == k, F.col(m))),
-                                 zero_money()).cast(MONEY) for k in MONTHS]).alias(_arr(m)),
-            F.array(*[F.coalesce(F.sum(F.when(F.col("month") == k, rows)),
-                                 F.lit(0)).cast("bigint") for k in MONTHS]).alias(_rows_arr(m)),
+            _month_slots(m, MONEY).alias(_arr(m)),
+            _month_slots(f"{m}_rows", "bigint").alias(_rows_arr(m)),
         ]
     aggs.append(F.sum(_all_rows()).alias("all_rows"))
     aggs.append(F.max("month").alias("all_last"))
