@@ -4,6 +4,8 @@ and year-over-year trends. All start from monthly or yearly aggregates.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from ledgerlens.operators.rankings import rank_by_total
 from ledgerlens.operators.summary import MONEY
 from ledgerlens.operators.views import EXPENSES, spending_rows
 
-# Monthly totals are cast to this before products are formed, so that the
-# exact decimal sums of squares and cross products stay within 38 digits.
+# Monthly account totals.
 CELL = "decimal(20,2)"
 TOP_PAIRS = 5
 TOP_ACCOUNTS = 3
@@ -21,67 +22,64 @@ OVERSPENDING_YEARS = 4
 RANK_DECIMALS = 12
 
 
+CORRELATION_SCHEMA = ("ledger_id bigint, direction string, rank int, account_a string, "
+                      "account_b string, correlation double, months bigint")
+CORRELATION_COLUMNS = ["ledger_id", "direction", "rank", "account_a", "account_b",
+                       "correlation", "months"]
+
+
 def category_correlation(ledger: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     """Most positively and most negatively correlated pairs of expense accounts.
 
     Each EXPENSES account of a ledger has a monthly series over the months in
-    which the ledger has such rows, 0 where the account has none. Pearson's r
-    is computed from exact decimal sums -- n, sum x, sum x^2 per account and
-    sum xy per pair -- so zero months cost nothing and no series is densified.
-    Cross products come from a self-join of the month cells (only accounts
-    active in the same month pair up); every account pair of a ledger is then
-    formed from the per-account sums. Pairs with a constant series are left out.
+    which the ledger has such rows, 0 where the account has none; pairs with
+    a constant series are left out. Spark aggregates the rows to monthly
+    cells and shuffles them by ledger; each ledger's correlation matrix is
+    then one dense computation inside its task. A group holds months x
+    accounts cells -- bounded by the account vocabulary, never by the number
+    of transactions -- and no pair rows are shuffled: only the top and bottom
+    k pairs of each ledger leave the task.
     """
-    rows = ledger.filter((F.col("category") == EXPENSES) & F.col("account").isNotNull())
-    cells = (rows.groupBy("ledger_id", F.year("txn_date").alias("year"),
-                          F.month("txn_date").alias("month"), "account")
+    decimals = RANK_DECIMALS
+    columns = CORRELATION_COLUMNS
+
+    # Defined here so it travels to the Python workers by value.
+    def per_ledger(cells: pd.DataFrame) -> pd.DataFrame:
+        ledger_id = int(cells["ledger_id"].iloc[0])
+        matrix = cells.assign(x=cells["x"].astype(float)).pivot_table(
+            index=["year", "month"], columns="account", values="x", aggfunc="sum",
+            fill_value=0.0)
+        matrix = matrix.reindex(columns=sorted(matrix.columns))
+        values = matrix.to_numpy(dtype=float)
+        varying = values.max(axis=0) != values.min(axis=0)
+        names = np.array(matrix.columns, dtype=object)[varying]
+        if len(names) < 2:
+            return pd.DataFrame(columns=columns)
+        # corrcoef centres the series first, which keeps r accurate.
+        r_matrix = np.corrcoef(values[:, varying], rowvar=False)
+        first, second = np.triu_indices(len(names), 1)
+        r = np.clip(r_matrix[first, second], -1.0, 1.0)
+        a, b = names[first], names[second]
+        # Rank on r rounded to 12 decimals: pairs that correlate equally (often
+        # exactly +1 or -1) differ by a rounding error in the last bits, and
+        # must fall to the name order instead.
+        key = np.round(r, decimals)
+        a_text, b_text = a.astype(str), b.astype(str)
+        out = []
+        for direction, primary in (("positive", -key), ("negative", key)):
+            order = np.lexsort((b_text, a_text, primary))[:k]
+            out.append(pd.DataFrame({
+                "ledger_id": ledger_id, "direction": direction,
+                "rank": np.arange(1, len(order) + 1, dtype="int32"),
+                "account_a": a[order], "account_b": b[order], "correlation": r[order],
+                "months": values.shape[0]}))
+        return pd.concat(out, ignore_index=True)
+
+    cells = (ledger.filter((F.col("category") == EXPENSES) & F.col("account").isNotNull())
+             .groupBy("ledger_id", F.year("txn_date").alias("year"),
+                      F.month("txn_date").alias("month"), "account")
              .agg(F.sum(-F.col("amount")).cast(CELL).alias("x")))
-    months = (cells.select("ledger_id", "year", "month").distinct()
-              .groupBy("ledger_id").agg(F.count(F.lit(1)).alias("months")))
-    per_account = (cells.groupBy("ledger_id", "account")
-                   .agg(F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
-                   .join(months, "ledger_id"))
-    a = cells.alias("a")
-    b = cells.alias("b")
-    cross = (a.join(b, (F.col("a.ledger_id") == F.col("b.ledger_id"))
-                    & (F.col("a.year") == F.col("b.year"))
-                    & (F.col("a.month") == F.col("b.month"))
-                    & (F.col("a.account") < F.col("b.account")))
-             .groupBy(F.col("a.ledger_id").alias("ledger_id"),
-                      F.col("a.account").alias("account_a"),
-                      F.col("b.account").alias("account_b"))
-             .agg(F.sum(F.col("a.x") * F.col("b.x")).alias("sxy")))
-    pa = per_account.alias("pa")
-    pb = per_account.select("ledger_id", "account", "sx", "sxx").alias("pb")
-    pairs = (pa.join(pb, (F.col("pa.ledger_id") == F.col("pb.ledger_id"))
-                     & (F.col("pa.account") < F.col("pb.account")))
-             .select(F.col("pa.ledger_id").alias("ledger_id"),
-                     F.col("pa.account").alias("account_a"),
-                     F.col("pb.account").alias("account_b"), "pa.months",
-                     F.col("pa.sx").alias("sx"), F.col("pa.sxx").alias("sxx"),
-                     F.col("pb.sx").alias("sy"), F.col("pb.sxx").alias("syy"))
-             .join(cross, ["ledger_id", "account_a", "account_b"], "left"))
-    n = F.col("months")
-    sxy = F.coalesce(F.col("sxy"), F.lit(0))
-    cov = n * sxy - F.col("sx") * F.col("sy")
-    var_a = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    var_b = n * F.col("syy") - F.col("sy") * F.col("sy")
-    r = cov.cast("double") / F.sqrt(var_a.cast("double") * var_b.cast("double"))
-    scored = (pairs.filter((var_a > 0) & (var_b > 0))
-              .select("ledger_id", "account_a", "account_b", "months",
-                      F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)).alias("correlation")))
-    out = []
-    # Rank on r rounded to 12 decimals: pairs that correlate equally (often
-    # exactly +1 or -1) differ by a rounding error in the last bits, and must
-    # fall to the name order instead.
-    tie_safe = F.round("correlation", RANK_DECIMALS)
-    for direction, order in (("positive", tie_safe.desc()), ("negative", tie_safe.asc())):
-        w = Window.partitionBy("ledger_id").orderBy(order, "account_a", "account_b")
-        out.append(scored.withColumn("rank", F.row_number().over(w).cast("int"))
-                   .filter(F.col("rank") <= k)
-                   .select("ledger_id", F.lit(direction).alias("direction"), "rank",
-                           "account_a", "account_b", "correlation", "months"))
-    return out[0].unionByName(out[1])
+    return cells.groupBy("ledger_id").applyInPandas(per_ledger, CORRELATION_SCHEMA)
 
 
 def overspending(summary: DataFrame, years: int = OVERSPENDING_YEARS) -> DataFrame:

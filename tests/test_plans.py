@@ -23,6 +23,18 @@ def test_no_python_or_cross_products(spark, name):
         assert node not in plan, node
 
 
+def test_python_only_on_aggregated_cells(spark):
+    """The one Python step (per-ledger correlation matrix) reads aggregated cells."""
+    folder = data_dir("sf0.001")
+    for name in NAMES:
+        plan = plan_text(getattr(Q, name)(spark, folder))
+        if name == "category_correlation":
+            below = plan.split("FlatMapGroupsInPandas", 1)[1]
+            assert "HashAggregate" in below
+        else:
+            assert "FlatMapGroupsInPandas" not in plan, name
+
+
 def test_period_filter_reaches_parquet_scan(spark, tmp_path):
     folder = data_dir("sf0.001")
     t = Q._tables(spark, folder)
