@@ -24,7 +24,8 @@ from ledgerlens.sources.tables import LedgerTables
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    # Output locations must be new: a job never replaces data it did not write.
+    df.write.mode("errorifexists").parquet(path)
 
 
 def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> None:

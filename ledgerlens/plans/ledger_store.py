@@ -1,19 +1,22 @@
 """An incrementally maintained ledger store: clean lines, quarantine, applied
 uploads and the monthly summary, kept current as uploads arrive.
 
-Layout: one Parquet dataset under ``root``, partitioned by ``bucket`` -- a
-hash of ``ledger_id`` -- with a ``kind`` column:
+Layout under ``root``: ``data``, one Parquet dataset partitioned by
+``bucket`` -- a hash of ``ledger_id`` -- and ``version``, with a ``kind``
+column:
 
 * ``line``     -- a clean ledger row;
 * ``rejected`` -- a line of an applied upload that fails the parsing rules;
 * ``applied``  -- the upload currently applied for a ``(ledger_id, file_name)``;
 * ``month``    -- a monthly summary row.
 
-Every piece of state about a ledger lives in that ledger's bucket, so a merge
-rewrites only the buckets of the ledgers it touches, with one dynamic
-partition overwrite. Each bucket moves from its old to its new state as a
-whole, and the merge is idempotent: applying a batch again, or again after a
-failure part-way through, leaves the store as one clean application would.
+and ``manifest``, an append-only table of committed ``(bucket, version)``
+pairs. Every piece of state about a ledger lives in that ledger's bucket, so
+a merge writes new versions of only the buckets it touches -- into new
+folders, never over old ones -- and commits them by appending their manifest
+rows. Readers take each bucket's latest committed version. A merge that stops
+before its manifest append leaves the previous state untouched, and the merge
+is idempotent: applying a batch again changes nothing.
 
 Merge rule for a batch of candidate uploads (and the lines at hand for them):
 per file, the newest candidate by ``(uploaded_at, upload_id)`` is compared
@@ -30,6 +33,7 @@ source.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +70,9 @@ STORE_SCHEMA = T.StructType([
     T.StructField("bucket", T.IntegerType()),
 ])
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
+DATA_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("version", T.LongType())])
+MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()),
+                                T.StructField("version", T.LongType())])
 LEDGER_COLUMNS = ["ledger_id", "upload_id", "line_no", "txn_date", "category", "account",
                   "description", "amount", "memo"]
 FILE_KEY = ["ledger_id", "file_name"]
@@ -99,16 +106,38 @@ class LedgerStore:
 
     # ---- reading ------------------------------------------------------------
 
-    def _exists(self) -> bool:
+    @property
+    def data_path(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.root}/manifest"
+
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
+
+    def current_versions(self) -> dict[int, int]:
+        """Latest committed version of each bucket (at most ``buckets`` entries)."""
+        if not self._exists(self.manifest_path):
+            return {}
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        rows = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        return {r.bucket: r.version for r in rows}
+
+    def _read_versions(self, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        paths = [f"{self.data_path}/bucket={b}/version={v}" for b, v in sorted(versions.items())]
+        return (self.spark.read.schema(DATA_SCHEMA).option("basePath", self.data_path)
+                .parquet(*paths).select(*STORE_COLUMNS))
 
     def table(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], STORE_SCHEMA)
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.root)
+        """The store's current state: each bucket at its latest committed version."""
+        return self._read_versions(self.current_versions())
 
     def clean_ledger(self) -> DataFrame:
         return self.table().filter(F.col("kind") == "line").select(*LEDGER_COLUMNS)
@@ -137,7 +166,8 @@ class LedgerStore:
         newest = (candidates.groupBy(*FILE_KEY).agg(F.max(key).alias("cand"))
                   .select(*FILE_KEY, F.col("cand.uploaded_at").alias("uploaded_at"),
                           F.col("cand.upload_id").alias("upload_id")))
-        store = self.table()
+        versions = self.current_versions()
+        store = self._read_versions(versions)
         applied = (store.filter(F.col("kind") == "applied")
                    .select(*FILE_KEY, F.struct("uploaded_at", "upload_id").alias("applied")))
         decided = (newest.join(applied, FILE_KEY, "left")
@@ -156,6 +186,7 @@ class LedgerStore:
         # The set of touched buckets is bounded by the bucket count.
         touched = [r.bucket for r in decided.select("bucket").distinct().collect()]
         if not touched:
+            self._remove_own(winners_dir)
             return 0
 
         incoming = parse_lines(distinct_lines(
@@ -181,29 +212,30 @@ class LedgerStore:
                     .join(decided.select(*FILE_KEY), FILE_KEY, "left_anti")
                     .unionByName(_conform(decided, "applied", self.buckets)))
 
-        staged_rows_path = f"{winners_dir}/rows"
-        rows.write.parquet(staged_rows_path)
-        staged_rows = self.spark.read.schema(STORE_SCHEMA).parquet(staged_rows_path)
+        version = max([time.time_ns(), *[v + 1 for v in versions.values()]])
+
+        def append(df: DataFrame) -> None:
+            (df.select(*STORE_COLUMNS).withColumn("version", F.lit(version))
+             .write.mode("append").partitionBy("bucket", "version").parquet(self.data_path))
+
+        append(rows.unionByName(registry))
+        written = self._read_versions({b: version for b in touched})
+        new_state_lines = written.filter(F.col("kind") == "line")
 
         month_key = ["ledger_id", "year", "month"]
         changed = (removed_lines.unionByName(new_lines)
                    .select("ledger_id", F.year("txn_date").alias("year"),
                            F.month("txn_date").alias("month")).distinct())
         recomputed = monthly_summary(
-            staged_rows.filter(F.col("kind") == "line")
-            .join(changed, (staged_rows.ledger_id == changed.ledger_id)
-                  & (F.year("txn_date") == changed.year)
-                  & (F.month("txn_date") == changed.month), "left_semi"))
+            new_state_lines.join(changed, (new_state_lines.ledger_id == changed.ledger_id)
+                                 & (F.year("txn_date") == changed.year)
+                                 & (F.month("txn_date") == changed.month), "left_semi"))
         months = (old.filter(F.col("kind") == "month").join(changed, month_key, "left_anti")
                   .unionByName(_conform(recomputed, "month", self.buckets)))
-
-        state = staged_rows.unionByName(registry).unionByName(months)
-        staged_state = f"{winners_dir}/state"
-        state.write.partitionBy("bucket").parquet(staged_state)
-        (self.spark.read.schema(STORE_SCHEMA).parquet(staged_state)
-         .select(*STORE_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
+        append(months)
+        # Commit: the new versions become visible with their manifest rows.
+        commit = self.spark.createDataFrame([(b, version) for b in touched], MANIFEST_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.manifest_path)
         self._remove_own(winners_dir)
         return len(touched)
 
