@@ -109,3 +109,23 @@ def test_csv_reader_maps_fields_by_header(spark, root):
     assert (b.description_raw, b.memo_raw, b.category_raw) == ("", "two\nlines", "INCOME")
     c = got[(12, 1)]
     assert (c.account_raw, c.description_raw, c.amount_raw) == ("Card", None, "-10.00")
+
+
+def test_uncommitted_version_is_invisible(spark, root):
+    from pyspark.sql import functions as F
+
+    lines, uploads = _tables(spark)
+    store = LedgerStore(spark, f"{root}/store", buckets=4)
+    store.apply_uploads(uploads.filter(uploads.upload_id.isin(1, 4)), lines)
+    before = _rows(store.clean_ledger(), LEDGER_COLS)
+    # A merge that wrote a new bucket version but stopped before committing it.
+    bucket, version = max(store.current_versions().items())
+    stray = (store.table().filter(F.col("bucket") == bucket)
+             .withColumn("amount", F.col("amount") * 2)
+             .withColumn("version", F.lit(version + 1)))
+    stray.write.mode("append").partitionBy("bucket", "version").parquet(store.data_path)
+    assert _rows(store.clean_ledger(), LEDGER_COLS) == before
+    # The next merge commits a newer version and stays correct.
+    store.apply_uploads(uploads.filter(uploads.upload_id.isin(2, 3, 5)), lines)
+    expected = cleaning.clean_ledger(lines, uploads)
+    assert _rows(store.clean_ledger(), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
