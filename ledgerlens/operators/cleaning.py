@@ -133,15 +133,17 @@ def upload_validation(lines: DataFrame, uploads: DataFrame,
     valid_rows and rejected_rows the distinct lines passing or failing the
     date and amount rules -- for every upload, current or not.
     """
-    per_line = (lines.groupBy(*LINE_KEY)
-                .agg(F.count(F.lit(1)).alias("copies"),
-                     F.first("date_raw").alias("date_raw"),
-                     F.first("amount_raw").alias("amount_raw")))
-    parsed = parse_lines(per_line, strip_currency)
+    # Copies of a line are identical, so each raw row can be checked first and
+    # only fixed-width counts and flags aggregated (a hash aggregate that
+    # combines map-side).
+    checked = parse_lines(lines.select(*LINE_KEY, "date_raw", "amount_raw"), strip_currency)
+    parsed = (checked.groupBy(*LINE_KEY)
+              .agg(F.count(F.lit(1)).alias("copies"),
+                   F.max(_is_valid().cast("int")).alias("valid")))
     per_upload = parsed.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("received_rows"),
         F.sum("copies").alias("deliveries"),
-        F.count_if(_is_valid()).alias("valid_rows"))
+        F.sum("valid").alias("valid_rows"))
     report = (with_current_flag(uploads)
               .join(per_upload, "upload_id", "left"))
     received = F.coalesce("received_rows", F.lit(0)).cast("bigint")
