@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import periods as P
-from ledgerlens.operators.rankings import rank_by_total
 from ledgerlens.operators.summary import MONEY
 from ledgerlens.operators.views import EXPENSES, spending_rows
 
@@ -88,10 +87,10 @@ def overspending(summary: DataFrame, years: int = OVERSPENDING_YEARS) -> DataFra
     Months counted are those in the window where income or spending has rows;
     a missing side counts 0.
     """
-    last = summary.groupBy("ledger_id").agg(F.max("year").alias("last_year"))
-    active = (summary.join(last, "ledger_id")
-              .filter((F.col("year") >= F.col("last_year") - (years - 1))
-                      & ((F.col("income_rows") > 0) | (F.col("spending_rows") > 0))))
+    with_last = summary.withColumn("last_year",
+                                   F.max("year").over(Window.partitionBy("ledger_id")))
+    active = with_last.filter((F.col("year") >= F.col("last_year") - (years - 1))
+                              & ((F.col("income_rows") > 0) | (F.col("spending_rows") > 0)))
     agg = active.groupBy("ledger_id", "last_year").agg(
         F.count(F.lit(1)).alias("months"),
         F.sum("income").alias("income"), F.sum("spending").alias("spending"))
@@ -108,19 +107,22 @@ def expense_concentration(ledger: DataFrame, k: int = TOP_ACCOUNTS) -> DataFrame
 
     Accounts are ranked by all-time spending across groups (null excluded,
     ties by name); the month's spending includes rows without an account.
+    Ranking uses windows over the month-account totals, so they are
+    computed once.
     """
-    rows = spending_rows(ledger)
-    monthly = (rows.groupBy("ledger_id", F.year("txn_date").alias("year"),
-                            F.month("txn_date").alias("month"), "account")
+    monthly = (spending_rows(ledger)
+               .groupBy("ledger_id", F.year("txn_date").alias("year"),
+                        F.month("txn_date").alias("month"), "account")
                .agg(F.sum("value").cast(MONEY).alias("total")))
-    overall = (monthly.filter(F.col("account").isNotNull())
-               .groupBy("ledger_id", "account").agg(F.sum("total").cast(MONEY).alias("total")))
-    top = (rank_by_total(overall, ["ledger_id"]).filter(F.col("rank") <= k)
-           .select("ledger_id", "account", F.lit(True).alias("is_top")))
-    flagged = monthly.join(top, ["ledger_id", "account"], "left")
+    overall = F.sum("total").over(Window.partitionBy("ledger_id", "account"))
+    ranked = monthly.withColumn("overall", overall).withColumn(
+        "account_rank",
+        F.when(F.col("account").isNotNull(),
+               F.dense_rank().over(Window.partitionBy("ledger_id").orderBy(
+                   F.col("account").isNull(), F.col("overall").desc(), F.col("account")))))
     zero = F.lit(0).cast(MONEY)
-    per_month = flagged.groupBy("ledger_id", "year", "month").agg(
-        F.coalesce(F.sum(F.when(F.col("is_top"), F.col("total"))), zero).cast(MONEY)
+    per_month = ranked.groupBy("ledger_id", "year", "month").agg(
+        F.coalesce(F.sum(F.when(F.col("account_rank") <= k, F.col("total"))), zero).cast(MONEY)
         .alias("top_spending"),
         F.sum("total").cast(MONEY).alias("spending"))
     return per_month.select(

@@ -69,20 +69,18 @@ def monthly_summary(ledger: DataFrame) -> DataFrame:
 def period_totals(summary: DataFrame) -> DataFrame:
     """Income and spending totals and row counts per month and per year (month 0).
 
-    A row exists where the measure has at least one row in the period.
+    A row exists where the measure has at least one row in the period. Each
+    summary row is keyed by its month and by its year and summed once.
     """
-    long = summary.select(
-        "ledger_id", "year", "month",
-        F.explode(F.array(
-            F.struct(F.lit("income").alias("measure"), F.col("income").alias("total"),
-                     F.col("income_rows").alias("rows")),
-            F.struct(F.lit("spending").alias("measure"), F.col("spending").alias("total"),
-                     F.col("spending_rows").alias("rows")))).alias("m"))
-    long = long.select("ledger_id", "m.measure", "year", "month", "m.total", "m.rows") \
-        .filter(F.col("rows") > 0)
-    yearly = (long.groupBy("ledger_id", "measure", "year")
-              .agg(F.sum("total").cast(MONEY).alias("total"),
-                   F.sum("rows").alias("rows"))
-              .select("ledger_id", "measure", "year", F.lit(0).alias("month"),
-                      "total", "rows"))
-    return long.unionByName(yearly)
+    measures = F.array(
+        F.struct(F.lit("income").alias("measure"), F.col("income").alias("total"),
+                 F.col("income_rows").alias("rows")),
+        F.struct(F.lit("spending").alias("measure"), F.col("spending").alias("total"),
+                 F.col("spending_rows").alias("rows")))
+    keyed = (summary.select("ledger_id", "year",
+                            F.explode(F.array("month", F.lit(0))).alias("month"),
+                            F.explode(measures).alias("m"))
+             .filter(F.col("m.rows") > 0))
+    return (keyed.groupBy("ledger_id", F.col("m.measure").alias("measure"), "year", "month")
+            .agg(F.sum("m.total").cast(MONEY).alias("total"), F.sum("m.rows").alias("rows"))
+            .select("ledger_id", "measure", "year", "month", "total", "rows"))
