@@ -16,7 +16,7 @@ skewed partitions it splits.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import parse_amount, parse_ledger_date
@@ -45,11 +45,14 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def with_current_flag(uploads: DataFrame) -> DataFrame:
-    """``uploads`` with ``is_current``: whether each is its file's current version."""
-    current = current_uploads(uploads).select("upload_id",
-                                              F.lit(True).alias("is_current"))
-    return (uploads.join(current, "upload_id", "left")
-            .withColumn("is_current", F.coalesce("is_current", F.lit(False))))
+    """``uploads`` with ``is_current``: whether each is its file's current version.
+
+    A window over each file's uploads (a handful of rows), so the upload
+    table is read once.
+    """
+    latest = F.max(F.struct("uploaded_at", "upload_id")).over(
+        Window.partitionBy("ledger_id", "file_name"))
+    return uploads.withColumn("is_current", latest.upload_id == F.col("upload_id"))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

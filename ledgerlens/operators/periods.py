@@ -155,16 +155,17 @@ def ytd_totals(facts: DataFrame) -> DataFrame:
     The divisor is the measure's last month with rows when the year is the
     ledger's latest year (any category), otherwise 12.
     """
-    parts = []
-    for m in ("income", "spending"):
-        divisor = F.when(F.col("is_latest"), F.col(f"{m}_last")).otherwise(F.lit(12))
-        parts.append(facts.filter(F.col(f"{m}_rows") > 0).select(
-            "ledger_id", F.lit(m).alias("measure"), "year",
-            F.col(f"{m}_total").alias("total"),
-            F.col(f"{m}_last").alias("last_month"),
-            divisor.cast("int").alias("divisor"),
-            (F.col(f"{m}_total").cast("double") / divisor).alias("monthly_average")))
-    return parts[0].unionByName(parts[1])
+    per_measure = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}_total").alias("total"),
+                 F.col(f"{m}_rows").alias("rows"), F.col(f"{m}_last").alias("last_month"))
+        for m in ("income", "spending")])
+    rows = (facts.select("ledger_id", "year", "is_latest", F.explode(per_measure).alias("m"))
+            .filter(F.col("m.rows") > 0))
+    divisor = F.when(F.col("is_latest"), F.col("m.last_month")).otherwise(F.lit(12))
+    return rows.select(
+        "ledger_id", "m.measure", "year", "m.total", "m.last_month",
+        divisor.cast("int").alias("divisor"),
+        (F.col("m.total").cast("double") / divisor).alias("monthly_average"))
 
 
 def balance_snapshot(facts: DataFrame) -> DataFrame:
@@ -174,31 +175,21 @@ def balance_snapshot(facts: DataFrame) -> DataFrame:
     its rows of the measure. The year row (month 0) takes the balance and row
     count of the year's last month with rows, named in ``snapshot_month``.
     """
-    parts = []
-    months = F.sequence(F.lit(1), F.lit(12))
-    for m in ("debt", "cash"):
-        monthly = facts.select(
-            "ledger_id", "year",
-            F.explode(F.arrays_zip(months.alias("month"),
-                                   F.col(_arr(m)).alias("balance"),
-                                   F.col(_rows_arr(m)).alias("rows"))).alias("z"))
-        monthly = (monthly.filter(F.col("z.rows") > 0)
-                   .select("ledger_id", F.lit(m).alias("measure"), "year",
-                           F.col("z.month").alias("month"),
-                           F.col("z.month").alias("snapshot_month"),
-                           F.col("z.balance").alias("balance"),
-                           F.col("z.rows").alias("rows")))
-        last = F.col(f"{m}_last")
-        yearly = facts.filter(F.col(f"{m}_rows") > 0).select(
-            "ledger_id", F.lit(m).alias("measure"), "year", F.lit(0).alias("month"),
-            last.alias("snapshot_month"),
-            month_value(m, last).alias("balance"),
-            month_rows(m, last).alias("rows"))
-        parts += [monthly, yearly]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_measure = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(_arr(m)).alias("balances"),
+                 F.col(_rows_arr(m)).alias("counts"), F.col(f"{m}_last").alias("last"))
+        for m in ("debt", "cash")])
+    measures = facts.select("ledger_id", "year", F.explode(per_measure).alias("m"))
+    # Months 1-12, plus month 0 pointing at the last month with rows.
+    periods = F.transform(F.sequence(F.lit(0), F.lit(12)), lambda k: F.struct(
+        k.alias("month"), F.when(k == 0, F.col("m.last")).otherwise(k).alias("snapshot_month")))
+    rows = measures.select("ledger_id", "year", "m", F.explode(periods).alias("p"))
+    snap = F.col("p.snapshot_month")
+    return (rows.filter(snap.isNotNull() & (F.element_at("m.counts", snap) > 0))
+            .select("ledger_id", F.col("m.measure").alias("measure"), "year",
+                    F.col("p.month").alias("month"), snap.alias("snapshot_month"),
+                    F.element_at("m.balances", snap).alias("balance"),
+                    F.element_at("m.counts", snap).alias("rows")))
 
 
 def basis_label() -> Column:

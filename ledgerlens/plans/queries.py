@@ -180,9 +180,7 @@ def cash_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balance_composition(spark: SparkSession, folder: str) -> DataFrame:
-    clean = ledger(spark, folder)
-    facts = periods.year_facts(summary.monthly_summary(clean))
-    return overview.balance_composition(clean, facts)
+    return overview.balance_composition(ledger(spark, folder))
 
 
 def income_to_expense_ratio(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,9 +73,8 @@ def test_debt_and_cash_overview(frame):
     assert cash[(2024, 0)] == (3, Decimal("7200.00"), Decimal("9000.00"), -20.0, False)
 
 
-def test_balance_composition(ledger, frame):
-    facts = periods.year_facts(summary.monthly_summary(ledger))
-    rows = (overview.balance_composition(ledger, facts)
+def test_balance_composition(ledger):
+    rows = (overview.balance_composition(ledger)
             .filter("measure = 'debt' AND year = 2024 AND month = 0").collect())
     shares = {r.account: (float(r.total), r.share) for r in rows}
     assert set(shares) == {"Mortgage", "Card"}
