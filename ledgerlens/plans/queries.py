@@ -117,13 +117,18 @@ def with_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return views.with_calendar(ledger(spark, folder))
 
 
+# Row-level views list the row key first.
+KEYED_COLUMNS = ["upload_id", "line_no", "ledger_id", "txn_date", "category", "account",
+                 "description", "amount", "memo"]
+
+
 def filter_years(spark: SparkSession, folder: str) -> DataFrame:
-    return views.filter_years(ledger(spark, folder), FILTER_YEARS).select(*cleaning.CLEAN_COLUMNS)
+    return views.filter_years(ledger(spark, folder), FILTER_YEARS).select(*KEYED_COLUMNS)
 
 
 def filter_period(spark: SparkSession, folder: str) -> DataFrame:
     year, month = FILTER_PERIOD
-    return views.filter_period(ledger(spark, folder), year, month).select(*cleaning.CLEAN_COLUMNS)
+    return views.filter_period(ledger(spark, folder), year, month).select(*KEYED_COLUMNS)
 
 
 def filter_accounts(spark: SparkSession, folder: str) -> DataFrame:
