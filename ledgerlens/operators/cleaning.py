@@ -113,6 +113,13 @@ def clean_ledger(lines: DataFrame, uploads: DataFrame,
     return to_clean(current_lines(lines, uploads, strip_currency))
 
 
+def for_storage(clean: DataFrame) -> DataFrame:
+    """The clean ledger laid out for writing: rows sorted by ledger and date
+    within each file, so Parquet statistics let ledger and period filters skip
+    row groups. A sort within partitions, no shuffle."""
+    return clean.sortWithinPartitions("ledger_id", "txn_date")
+
+
 def rejected_lines(lines: DataFrame, uploads: DataFrame,
                    strip_currency: bool = True) -> DataFrame:
     """Quarantine: distinct lines of current uploads that the clean ledger drops."""

@@ -40,8 +40,7 @@ def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     t = LedgerTables(spark, input_dir)
     parsed = cleaning.current_lines(t.lines(), t.uploads()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write(cleaning.to_clean(parsed).sortWithinPartitions("ledger_id", "txn_date"),
-               f"{output_dir}/clean_ledger")
+        _write(cleaning.for_storage(cleaning.to_clean(parsed)), f"{output_dir}/clean_ledger")
         _write(cleaning.to_rejected(parsed), f"{output_dir}/rejected_lines")
     finally:
         parsed.unpersist()

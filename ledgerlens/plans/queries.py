@@ -68,7 +68,7 @@ def clean_table(spark: SparkSession, folder: str) -> str:
     if path is None:
         t = _tables(spark, folder)
         path = f"{work_dir(spark, 'clean-ledger')}/table"
-        cleaning.clean_ledger(t.lines(), t.uploads()).write.parquet(path)
+        cleaning.for_storage(cleaning.clean_ledger(t.lines(), t.uploads())).write.parquet(path)
         _CLEAN_TABLES[key] = path
     return path
 
