@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, mixing, quality, secrets, tokens, urls
+from ledgerlens.llm import decontamination, jaccard, language, lines, mixing, passages, quality, secrets, tokens, urls
 from ledgerlens.session import work_dir
 
 END_OF_DOCUMENT = 2
@@ -71,3 +71,23 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return secrets.find_secrets(table(spark, sf_dir, "documents")).select(
         "doc_id", *[secrets.count_of(spans, k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
         F.sha2(secrets.spans_text(secrets.alone_of(spans)), 256).alias("base_sha256"), secrets.spans_text(spans).alias("spans"))
+
+
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of similar documents that every document belongs to."""
+    return jaccard.similar_documents(table(spark, sf_dir, "documents"))
+
+
+def benchmark_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, edited copies included."""
+    return decontamination.find_benchmark_copies(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def similar_line_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of similar lines that every line belongs to, and which one stays."""
+    return lines.similar_lines(table(spark, sf_dir, "documents")).drop("line")
+
+
+def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in more than one place."""
+    return passages.repeated_passages(table(spark, sf_dir, "documents"))
