@@ -8,9 +8,9 @@ one of their first few members, so only those columns are multiplied, one block
 of columns in each task. Bounds from the sets' sizes and the shared member's
 places discard pairs; the rest are compared in full.
 
-Groups of similar documents never form all their pairs. Each column first links
-its documents to two of them only; pairs are formed later just for documents
-that are still in different groups.
+Columns that many documents share, as in a large group of near copies, would form
+all pairs of them. Such documents are dealt into blocks instead, and each pair of
+blocks is one dense product that gives out only the similar pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ PERCENT = 80
 #: COMMON times the mean set size of them, whatever the number of documents.
 COMMON = 1000
 
+#: Columns with more documents than this are multiplied in blocks of so many sets.
+CROWD, BLOCK = 256, 256
+
 
 def class_of(members: np.ndarray) -> int:
     """One number for a set: equal sets have equal numbers."""
@@ -114,6 +117,41 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(enough(shared, F.size("in_a"), F.size("in_b"), percent)).select("a", "b")
 
 
+def meeting(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that meet in a column from which on they can still share enough."""
+    x, y = shared.alias("x"), shared.alias("y")
+    most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    return (x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.class") < F.col("y.class")) & enough(most, F.col("x.n"), F.col("y.n"), percent))
+            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
+
+
+def multiplied(sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs ``a``, ``b`` within each ``group`` of sets, by products of blocks of BLOCK sets."""
+    blocks = sets.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (sets.join(blocks, "group").withColumn("own", own).withColumn("other", other)
+             .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "class", "members"))
+
+    def product(batch: pa.Table) -> pa.Table:
+        i, j = batch["i"][0].as_py(), batch["j"][0].as_py()
+        names, own = batch["class"].to_numpy(), batch["own"].to_numpy()
+        members = batch["members"].combine_chunks()
+        sizes = np.diff(members.offsets.to_numpy())
+        _, column = np.unique(members.flatten().to_numpy(), return_inverse=True)
+        row, shared = np.repeat(np.arange(len(names)), sizes), np.zeros((len(names), len(names)), np.float32)
+        for k in range(0, int(column.max(initial=-1)) + 1, 4096):  # a block of columns at a time
+            part = (column >= k) & (column < k + 4096)
+            incidence = np.zeros((len(names), 4096), np.float32)
+            incidence[row[part], column[part] - k] = 1
+            shared += incidence @ incidence.T
+        a, b = np.nonzero((shared * (100 + percent) >= (sizes[:, None] + sizes) * percent) & (names[:, None] < names)
+                          & ((own[:, None] != own) | (i == j)))
+        return pa.table({"a": names[a], "b": names[b]})
+
+    return dealt.groupBy("group", "i", "j").applyInArrow(product, "a long, b long")
+
+
 def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Group the classes that are similar, directly or through others: ``node``, ``component``.
 
@@ -122,23 +160,13 @@ def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame],
     members, or 0. Only classes that meet in a column are compared. ``sets``
     gives ``class`` and ``members`` of the classes it is asked for.
     """
-    ends = columns.groupBy("ngram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    shared = cut(columns.join(ends, "ngram"))
-    members = cut(sets(shared.select("class").distinct()))
-    to_ends = shared.select("class", F.explode(F.array("low", "high")).alias("end")).where("class != end")
-    pairs = to_ends.select(F.least("class", "end").alias("a"), F.greatest("class", "end").alias("b")).distinct()
-    links = cut(similar(pairs, members, percent))
-    groups = connected_components(links, "a", "b")
-
-    placed = shared.drop("low", "high").join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    mixed = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("ngram")
-    placed = cut(placed.join(mixed, "ngram"))
-    x, y = placed.alias("x"), placed.alias("y")
-    most = F.least("x.at", "y.at") + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    rest = (x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component"))
-                   & enough(most, F.col("x.n"), F.col("y.n"), percent))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
-    return connected_components(links.union(similar(rest, members, percent)), "a", "b")
+    several = columns.groupBy("ngram").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("many")).where("low < high").drop("high")
+    shared = cut(columns.join(several, "ngram"))
+    pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "at", "ngram").distinct(), percent))
+    crowds = connected_components(shared.where(F.col("many") > CROWD), "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
+    chosen = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct()
+    members = cut(sets(chosen))
+    return connected_components(similar(pairs, members, percent).union(multiplied(members.join(crowds, "class"), percent)), "a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
