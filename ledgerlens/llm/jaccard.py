@@ -160,10 +160,12 @@ def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame],
     members, or 0. Only classes that meet in a column are compared. ``sets``
     gives ``class`` and ``members`` of the classes it is asked for.
     """
-    several = columns.groupBy("ngram").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("many")).where("low < high").drop("high")
+    several = columns.groupBy("ngram").agg(F.count("*").alias("many")).where("many > 1")
     shared = cut(columns.join(several, "ngram"))
+    crowded = shared.where(F.col("many") > CROWD)
     pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "at", "ngram").distinct(), percent))
-    crowds = connected_components(shared.where(F.col("many") > CROWD), "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
+    edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
+    crowds = connected_components(edges, "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
     chosen = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct()
     members = cut(sets(chosen))
     return connected_components(similar(pairs, members, percent).union(multiplied(members.join(crowds, "class"), percent)), "a", "b")
