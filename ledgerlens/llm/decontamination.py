@@ -137,7 +137,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: floa
     """One row per document and item it holds: ``doc_id``, ``item_id``, ``score``, ``start``, ``end`` in words.
 
     ``score`` is the part of the item found, from ``min_score`` to 1. Null and
-    empty texts hold nothing; an item without words is nowhere.
+    empty texts hold nothing. Items of fewer than SEED_WORDS words say too little:
+    they are only found in a text that is nothing else.
     """
     kind, out = benchmark.schema[item].dataType, None
     for items in indexed_blocks(docs, benchmark, text, item, item_text):
