@@ -56,8 +56,12 @@ def with_current_flag(uploads: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(upload_id, line_no)``: repeated deliveries dropped."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(upload_id, line_no)``: repeated deliveries dropped.
+
+    A repeated delivery equals the first in every column, so whole rows are
+    compared, which needs no sorting.
+    """
+    return lines.distinct()
 
 
 def parse_lines(lines: DataFrame, strip_currency: bool = True) -> DataFrame:

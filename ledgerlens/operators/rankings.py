@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.rounding import rounded_percent
 from ledgerlens.operators.summary import MONEY
 from ledgerlens.operators.views import (INCOME, SPENDING_CATEGORIES, spend_group, spending_rows,
                                         with_period_keys)
@@ -95,8 +96,7 @@ def top_categories(ledger: DataFrame, k: int = TOP_K) -> DataFrame:
     with_total = totals.withColumn("period_total", F.sum("total").over(period_w))
     named = rank_by_total(with_total.filter(F.col("account").isNotNull()),
                           ["ledger_id", "year", "month"]).filter(F.col("rank") <= k)
-    share = F.when(F.col("period_total") != 0,
-                   F.bround(F.col("total") * 100 / F.col("period_total"), 1).cast("double"))
+    share = rounded_percent(F.col("total"), F.col("period_total"), 1).cast("double")
     return named.select("ledger_id", "year", "month", "rank", "account", "total",
                         share.alias("share_pct"))
 

@@ -177,7 +177,10 @@ class LedgerStore:
                                       "replace")
                                .when(F.col("applied.upload_id") == F.col("upload_id"), "add")
                                .otherwise("ignore"))
-                   .filter(F.col("action") != "ignore")
+                   # An upload already applied only matters if lines of it came.
+                   .join(lines.select("upload_id").distinct().withColumn("came", F.lit(True)), "upload_id", "left")
+                   .filter((F.col("action") == "replace") | ((F.col("action") == "add") & F.col("came")))
+                   .drop("came")
                    .withColumn("bucket", F.pmod(F.xxhash64("ledger_id"), F.lit(self.buckets))
                                .cast("int")))
         winners_dir = f"{self.staging_root}/{uuid.uuid4().hex}"
@@ -251,8 +254,24 @@ class LedgerStore:
         return self.merge(batch, lines.join(batch.select("upload_id"), "upload_id", "left_semi"))
 
     def apply_lines(self, lines: DataFrame, uploads: DataFrame) -> int:
-        """Apply arriving lines; their uploads' metadata comes from ``uploads``."""
-        present = lines.select("upload_id").distinct()
-        candidates = uploads.join(present, "upload_id", "left_semi").select(
-            "upload_id", "ledger_id", "file_name", "uploaded_at")
-        return self.merge(candidates, lines)
+        """Apply arriving lines.
+
+        ``uploads`` holds the metadata of all uploads so far and alone decides
+        which is current, so a newer upload without lines still replaces the
+        older one. Lines of uploads it does not name are left out.
+        """
+        return self.merge(uploads.select("upload_id", "ledger_id", "file_name", "uploaded_at"), lines)
+
+    # ---- lines that came before their upload ----------------------------------
+
+    def held_lines(self, before: int) -> DataFrame | None:
+        """Lines that still waited for their upload when the last batch before this one ended."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/held")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+        done = [n for n in names if int(n.split("-")[0]) < before and self._exists(f"{self.root}/held/{n}/_SUCCESS")]
+        return self.spark.read.parquet(f"{self.root}/held/{max(done)}") if done else None
+
+    def hold_lines(self, lines: DataFrame, batch: int) -> None:
+        """Keep the lines that still wait after this batch; a repeated batch writes them anew."""
+        lines.write.parquet(f"{self.root}/held/{batch:012d}-{uuid.uuid4().hex}")

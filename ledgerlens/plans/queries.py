@@ -4,13 +4,9 @@ Each function takes a session and the folder holding the Parquet tables
 (``ledger_lines``, ``ledger_uploads``, ``search_terms`` ...) and returns a
 DataFrame.
 
-The cleaning queries (clean_ledger, rejected_lines, upload_validation) plan
-from the raw upload lines. The analytics queries read the clean ledger as a
-table, the way a deployment serves them from the maintained ledger: the first
-query of a session cleans the folder's lines once and writes the result under
-the cluster's checkpoint folder; later queries, and the several branches of
-one query, scan that table with column pruning and pushed filters instead of
-re-running deduplication and parsing.
+Building a query starts no job and writes nothing. The analytics queries plan
+the cleaning of the raw lines as part of themselves. Where a clean ledger table
+is maintained, name it in the session setting CLEAN_TABLE and they scan that.
 
 The fixed parameters below (years, account selections, search term) are the
 example selections of the dashboard pages these queries reproduce.
@@ -23,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import (breakdowns, cleaning, insights, merchants, overview, periods,
                                   rankings, ratios, report, search, summary, transactions,
                                   trends, views)
-from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import LedgerTables
 
+#: Session setting with the path of a written clean ledger table.
+CLEAN_TABLE = "spark.ledgerlens.cleanTable"
+
 # Example selections used by the parameterised queries.
 TREND_YEARS = (2021, 2023, 2024)
 TREND_INCOME_ACCOUNTS = ("Salary", "Bonus")
@@ -45,37 +43,13 @@ def _tables(spark: SparkSession, folder: str) -> LedgerTables:
     return LedgerTables(spark, folder)
 
 
-_CLEAN_TABLES: dict[tuple[str, str], str] = {}
-
-
-def _input_signature(spark: SparkSession, folder: str) -> str:
-    """Sizes and modification times of the raw inputs, to notice a changed folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in ("ledger_lines", "ledger_uploads"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        size = path.getFileSystem(conf).getContentSummary(path)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{size.getLength()}:{status.getModificationTime()}")
-    return "|".join(parts)
-
-
-def clean_table(spark: SparkSession, folder: str) -> str:
-    """Path of the folder's clean ledger table, written on first use in a session."""
-    key = (spark.sparkContext.applicationId, folder, _input_signature(spark, folder))
-    path = _CLEAN_TABLES.get(key)
-    if path is None:
-        t = _tables(spark, folder)
-        path = f"{work_dir(spark, 'clean-ledger')}/table"
-        cleaning.for_storage(cleaning.clean_ledger(t.lines(), t.uploads())).write.parquet(path)
-        _CLEAN_TABLES[key] = path
-    return path
-
-
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's clean ledger, read from its written table."""
-    return spark.read.parquet(clean_table(spark, folder))
+    """The folder's clean ledger: planned from its raw lines, or the table that the session names."""
+    table = spark.conf.get(CLEAN_TABLE, None)
+    if table:
+        return spark.read.parquet(table)
+    t = _tables(spark, folder)
+    return cleaning.clean_ledger(t.lines(), t.uploads())
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,25 +44,21 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state: the cluster's ``spark.checkpoint.dir``.
 
-    When a local session has none configured (tests, single-machine runs), a
-    folder under the system temporary folder is made the session's checkpoint
-    folder so that later calls agree.
+    Where none is configured, a new folder on the session's default file system
+    becomes the checkpoint folder; on a cluster all executors share that.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"/tmp/ledgerlens-{uuid.uuid4().hex}")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        spark.sparkContext.setCheckpointDir(files.makeQualified(path).toString())
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder named after ``name`` under the checkpoint folder."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        return f"{root.rstrip('/')}/{name}-{os.urandom(8).hex()}"
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local_root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    return files.makeQualified(path).toString()

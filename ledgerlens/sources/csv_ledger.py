@@ -1,7 +1,7 @@
 """Reading uploaded CSV ledger exports.
 
 Each file is one upload, named ``<upload_id>.csv``: a header row naming the
-six ledger fields in any order (possibly behind a byte-order mark), then one
+six ledger fields in any order, perhaps among others (possibly behind a byte-order mark), then one
 record per line. Quoted fields may hold commas, doubled quotes and line
 breaks; a quoted empty field is an empty string, an unwritten one null.
 
@@ -28,9 +28,18 @@ FIELD_COLUMNS = {
     "Amount": "amount_raw",
     "Note / Comment / Memo": "memo_raw",
 }
-FIELD_COUNT = len(FIELD_COLUMNS)
 NULL_MARKER = "\u0000"
-RAW_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(FIELD_COUNT)])
+
+
+def widest_header(spark: SparkSession, folder: str) -> int:
+    """The most fields that any file's first line can have, but at least the ledger's own.
+
+    A quoted comma counts as two fields, which only makes room for one more.
+    """
+    lines = (spark.read.text(folder).where("_metadata.file_block_start = 0")
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("seq")))
+    first = lines.groupBy("file").agg(F.min_by(F.size(F.split("value", ",")), "seq").alias("fields"))
+    return max(len(FIELD_COLUMNS), first.agg(F.max("fields")).first()[0] or 0)
 
 
 def read_ledger_csv(spark: SparkSession, folder: str, uploads: DataFrame | None = None) -> DataFrame:
@@ -39,7 +48,9 @@ def read_ledger_csv(spark: SparkSession, folder: str, uploads: DataFrame | None
     Columns: upload_id, line_no (1-based record position), ledger_id (from
     ``uploads`` when given, else null), then the six raw fields as strings.
     """
-    records = (spark.read.schema(RAW_SCHEMA)
+    count = widest_header(spark, folder)
+    schema = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(count)])
+    records = (spark.read.schema(schema)
                .option("header", False).option("multiLine", True)
                .option("quote", '"').option("escape", '"')
                # An unwritten field is null and a quoted empty one an empty
@@ -49,17 +60,17 @@ def read_ledger_csv(spark: SparkSession, folder: str, uploads: DataFrame | None
                .csv(folder)
                .withColumn("file", F.col("_metadata.file_name"))
                .withColumn("seq", F.monotonically_increasing_id()))
-    fields = F.struct(*[F.col(f"f{i}") for i in range(FIELD_COUNT)])
+    fields = F.struct(*[F.col(f"f{i}") for i in range(count)])
     headers = (records.groupBy("file")
                .agg(F.min("seq").alias("header_seq"), F.min_by(fields, "seq").alias("h"))
                .select("file", "header_seq",
                        *[F.regexp_replace(F.col(f"h.f{i}"), "^\ufeff", "").alias(f"h{i}")
-                         for i in range(FIELD_COUNT)]))
+                         for i in range(count)]))
     data = records.join(headers, "file").filter(F.col("seq") > F.col("header_seq"))
 
     def pick(name: str):
         expr = None
-        for i in range(FIELD_COUNT):
+        for i in range(count):
             cond = F.col(f"h{i}") == name
             expr = F.when(cond, F.col(f"f{i}")) if expr is None else expr.when(cond, F.col(f"f{i}"))
         return expr

@@ -78,7 +78,7 @@ def test_stream_with_restart_matches_batch_cleaning(spark, root):
     for part in (chunks[:half], chunks[half:]):
         for chunk in part:
             spark.createDataFrame(chunk, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        start_ingest(spark, source, uploads, store, checkpoint, files_per_batch=1).awaitTermination()
+        start_ingest(spark, source, lambda: uploads, store, checkpoint, files_per_batch=1).awaitTermination()
     expected = cleaning.clean_ledger(lines, uploads)
     assert _rows(ingested_ledger(store), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
     cols = ["ledger_id", "year", "month", "income", "spending", "income_rows", "spending_rows"]
@@ -86,6 +86,29 @@ def test_stream_with_restart_matches_batch_cleaning(spark, root):
         summary.monthly_summary(expected).select(*cols), cols)
 
 
+def test_stream_keeps_lines_until_their_upload_is_known(spark, root):
+    lines, uploads = _tables(spark)
+    store, source = LedgerStore(spark, f"{root}/store", buckets=4), f"{root}/source"
+    # The lines come at once; one upload is registered late, and then a newer one without lines.
+    empty = spark.createDataFrame([(9, 7, "2023.csv", T0 + dt.timedelta(days=90), HEADER, 0)], UPLOAD_SCHEMA)
+    for known in (uploads.filter("upload_id != 2 and upload_id != 3"), uploads, uploads.union(empty)):
+        lines.limit(1 if store._exists(source) else 1000).write.mode("append").parquet(source)
+        start_ingest(spark, source, lambda known=known: known, store, f"{root}/checkpoint").awaitTermination()
+        expected = cleaning.clean_ledger(lines.join(known.select("upload_id"), "upload_id", "left_semi"), known)
+        assert _rows(ingested_ledger(store), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
+    assert ingested_ledger(store).filter("ledger_id = 7").count() == 0
+
+
+def test_csv_reader_keeps_fields_past_the_sixth(spark, root):
+    folder = os.path.join(root, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "21.csv"), "w", encoding="utf-8") as f:  # a made-up export with an id column
+        f.write("Id," + HEADER + "\n")
+        f.write('"7","2024-03-01","DEBT","Card","Bank","-10.00","paid late"\n')
+    row = read_ledger_csv(spark, folder).first()
+    assert (row.date_raw, row.amount_raw, row.memo_raw) == ("2024-03-01", "-10.00", "paid late")
+
+
 def test_csv_reader_maps_fields_by_header(spark, root):
     folder = os.path.join(root, "csv")
     os.makedirs(folder)
