@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components, cut
 from ledgerlens.llm.words import mix, shingle_sets
+from ledgerlens.session import work_dir
 
 WORDS = 5
 PERCENT = 80
@@ -33,6 +34,8 @@ COMMON = 1000
 
 #: Columns with more documents than this are multiplied in blocks of so many sets.
 CROWD, BLOCK = 256, 256
+#: More of each set than needed is multiplied, one member in so many, so that similar sets are sure to meet as often.
+SURE = 20
 
 
 def class_of(members: np.ndarray) -> int:
@@ -91,7 +94,7 @@ def document_sets(docs: DataFrame, words: int, percent: int, key: str, text: str
                     first.append(None)
                     continue
                 seen.add(name)
-                first.append(ordered(members, common, counts)[:len(members) - -(-percent * len(members) // 100) + 1].view(np.int64))
+                first.append(ordered(members, common, counts)[:len(members) - -(-percent * len(members) // 100) + len(members) // SURE + 1].view(np.int64))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "class": pa.array(classes, pa.int64()),
                                               "first": pa.array(first, pa.list_(pa.int64()))})
 
@@ -152,22 +155,27 @@ def multiplied(sets: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("group", "i", "j").applyInArrow(product, "a long, b long")
 
 
-def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, meetings: Column | int = 1) -> DataFrame:
     """Group the classes that are similar, directly or through others: ``node``, ``component``.
 
     ``columns`` has a row for each class in a column: ``class``, its set's size
     ``n``, the column's name ``ngram`` and its place ``at`` among the set's
     members, or 0. Only classes that meet in a column are compared. ``sets``
-    gives ``class`` and ``members`` of the classes it is asked for.
+    gives ``class`` and ``members`` of the classes it is asked for. A class with
+    a similar one shares at least ``meetings`` of its columns with others.
     """
     several = columns.groupBy("ngram").agg(F.count("*").alias("many")).where("many > 1")
     shared = cut(columns.join(several, "ngram"))
+    able = shared.groupBy("class", "n").count().where(F.col("count") >= meetings).select("class")
+    shared = shared.join(able, "class")
     crowded = shared.where(F.col("many") > CROWD)
     pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "at", "ngram").distinct(), percent))
     edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
     crowds = connected_components(edges, "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
     chosen = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct()
-    members = cut(sets(chosen))
+    folder = work_dir(columns.sparkSession, "sets")
+    sets(chosen).write.parquet(f"{folder}/sets")
+    members = columns.sparkSession.read.parquet(f"{folder}/sets")  # both sides of a join then share one shuffle
     return connected_components(similar(pairs, members, percent).union(multiplied(members.join(crowds, "class"), percent)), "a", "b")
 
 
@@ -187,7 +195,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         wanted = described.join(chosen, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
         return full_sets(docs, wanted, words, key, text)
 
-    groups = similar_classes(columns, sets, percent)
+    groups = similar_classes(columns, sets, percent, F.floor(F.col("n") * percent / 100 / SURE) + 1)
     named = described.select("doc_id", "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     ids = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
