@@ -167,7 +167,7 @@ def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame],
     several = columns.groupBy("ngram").agg(F.count("*").alias("many")).where("many > 1")
     shared = cut(columns.join(several, "ngram"))
     able = shared.groupBy("class", "n").count().where(F.col("count") >= meetings).select("class")
-    shared = shared.join(able, "class")
+    shared = cut(shared.join(able, "class"))
     crowded = shared.where(F.col("many") > CROWD)
     pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "at", "ngram").distinct(), percent))
     edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
