@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, work_dir
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Like ``cut``, as a table: Spark knows its size then, and joins without moving the other side if it is small."""
+    folder = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label every node that has an edge with the smallest node it can reach.
 

@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components, cut
+from ledgerlens.llm.components import connected_components, cut, saved
 from ledgerlens.llm.words import mix, shingle_sets
-from ledgerlens.session import work_dir
 
 WORDS = 5
 PERCENT = 80
@@ -107,7 +106,10 @@ def full_sets(docs: DataFrame, wanted: DataFrame, words: int, key: str, text: st
     """``class`` and ``members`` for the documents in ``wanted`` (``doc_id``, ``class``)."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"class": batch["class"], "members": pa.array([s.view(np.int64) for s in shingle_sets(batch["text"], words)], pa.list_(pa.int64()))})
+            sets = [(name, s) for name, s in zip(batch["class"].to_pylist(), shingle_sets(batch["text"], words), strict=True)
+                    if len(s) and class_of(s) == name]  # another text may have the same key
+            yield pa.RecordBatch.from_pydict({"class": pa.array([name for name, _ in sets], pa.int64()),
+                                              "members": pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))})
 
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).join(wanted, "doc_id")
     return rows.select("class", "text").mapInArrow(listed, "class long, members array<long>")
@@ -172,10 +174,8 @@ def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame],
     pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "at", "ngram").distinct(), percent))
     edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
     crowds = connected_components(edges, "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
-    chosen = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct()
-    folder = work_dir(columns.sparkSession, "sets")
-    sets(chosen).write.parquet(f"{folder}/sets")
-    members = columns.sparkSession.read.parquet(f"{folder}/sets")  # both sides of a join then share one shuffle
+    chosen = saved(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct(), "classes")
+    members = saved(sets(chosen), "sets")  # both sides of a join then share one shuffle
     return connected_components(similar(pairs, members, percent).union(multiplied(members.join(crowds, "class"), percent)), "a", "b")
 
 
@@ -193,7 +193,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     def sets(chosen: DataFrame) -> DataFrame:
         wanted = described.join(chosen, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-        return full_sets(docs, wanted, words, key, text)
+        return full_sets(docs, saved(wanted, "documents"), words, key, text)
 
     groups = similar_classes(columns, sets, percent, F.floor(F.col("n") * percent / 100 / SURE) + 1)
     named = described.select("doc_id", "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
