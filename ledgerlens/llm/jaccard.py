@@ -5,8 +5,8 @@ many n-grams two documents share. The join computes only the entries that can
 reach the threshold. Documents with equal sets are one row. All sets are ordered
 the same way, n-grams common to many documents last; two similar sets then share
 one of their first few members, so only those columns are multiplied, one block
-of columns in each task. Bounds from the sets' sizes and the shared member's
-places discard pairs; the rest are compared in full.
+of columns in each task. Overlap counts add up over the blocks; pairs whose count
+is too low for their sets' sizes are discarded, the rest compared in full.
 
 Columns that many documents share, as in a large group of near copies, would form
 all pairs of them. Such documents are dealt into blocks instead, and each pair of
@@ -77,6 +77,13 @@ def enough(shared: Column, size: Column, other: Column, percent: int) -> Column:
     return shared * (100 + percent) >= (size + other) * percent
 
 
+def unseen_members(n: int | Column, percent: int) -> int | Column:
+    """How many of a set's n members are not multiplied, the last ones in the common order."""
+    if isinstance(n, Column):
+        return F.greatest(F.ceil(n * percent / 100) - F.floor(n / SURE) - 1, F.lit(0))
+    return max(-(-n * percent // 100) - n // SURE - 1, 0)
+
+
 def document_sets(docs: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``class`` and, once per class and task, ``first``: the members that are multiplied."""
     common, counts = common_ngrams(docs, text, words)
@@ -93,7 +100,7 @@ def document_sets(docs: DataFrame, words: int, percent: int, key: str, text: str
                     first.append(None)
                     continue
                 seen.add(name)
-                first.append(ordered(members, common, counts)[:len(members) - -(-percent * len(members) // 100) + len(members) // SURE + 1].view(np.int64))
+                first.append(ordered(members, common, counts)[:len(members) - unseen_members(len(members), percent)].view(np.int64))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "class": pa.array(classes, pa.int64()),
                                               "first": pa.array(first, pa.list_(pa.int64()))})
 
@@ -122,12 +129,14 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(enough(shared, F.size("in_a"), F.size("in_b"), percent)).select("a", "b")
 
 
-def meeting(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of classes that meet in a column from which on they can still share enough."""
+def meeting(shared: DataFrame, percent: int, unseen: Callable[[Column], Column]) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that meet in so many columns that the rest of their sets can make them similar."""
     x, y = shared.alias("x"), shared.alias("y")
-    most = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    return (x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.class") < F.col("y.class")) & enough(most, F.col("x.n"), F.col("y.n"), percent))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
+    n, m = F.col("x.n"), F.col("y.n")
+    met = x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.class") < F.col("y.class")) & enough(F.least(n, m), n, m, percent))
+    counts = met.groupBy(F.col("x.class").alias("a"), F.col("y.class").alias("b"), n.alias("n"), m.alias("m")).agg(F.count("*").alias("met"))
+    most = F.col("met") + F.greatest(unseen(F.col("n")), unseen(F.col("m")))
+    return counts.where(enough(most, F.col("n"), F.col("m"), percent)).select("a", "b")
 
 
 def multiplied(sets: DataFrame, percent: int) -> DataFrame:
@@ -157,21 +166,23 @@ def multiplied(sets: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("group", "i", "j").applyInArrow(product, "a long, b long")
 
 
-def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, meetings: Column | int = 1) -> DataFrame:
+def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, meetings: Column | int = 1,
+                    unseen: Callable[[Column], Column] = lambda n: n) -> DataFrame:
     """Group the classes that are similar, directly or through others: ``node``, ``component``.
 
     ``columns`` has a row for each class in a column: ``class``, its set's size
-    ``n``, the column's name ``ngram`` and its place ``at`` among the set's
-    members, or 0. Only classes that meet in a column are compared. ``sets``
-    gives ``class`` and ``members`` of the classes it is asked for. A class with
-    a similar one shares at least ``meetings`` of its columns with others.
+    ``n`` and the column's name ``ngram``. Only classes that meet in a column are
+    compared. ``sets`` gives ``class`` and ``members`` of the classes it is asked
+    for. A class with a similar one shares at least ``meetings`` of its columns
+    with others. Where columns are the first members of each set in an order
+    common to all sets, ``unseen`` tells how many of a set's n members are left.
     """
     several = columns.groupBy("ngram").agg(F.count("*").alias("many")).where("many > 1")
     shared = cut(columns.join(several, "ngram"))
     able = shared.groupBy("class", "n").count().where(F.col("count") >= meetings).select("class")
     shared = cut(shared.join(able, "class"))
     crowded = shared.where(F.col("many") > CROWD)
-    pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "at", "ngram").distinct(), percent))
+    pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "ngram").distinct(), percent, unseen))
     edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
     crowds = connected_components(edges, "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
     chosen = saved(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct(), "classes")
@@ -189,13 +200,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     links with nothing, nor does a row with a null key have an id to give.
     """
     described = cut(document_sets(docs, words, percent, key, text))
-    columns = described.select("class", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "ngram"))
+    columns = described.select("class", F.col("n_shingles").alias("n"), F.explode("first").alias("ngram"))
 
     def sets(chosen: DataFrame) -> DataFrame:
         wanted = described.join(chosen, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
         return full_sets(docs, saved(wanted, "documents"), words, key, text)
 
-    groups = similar_classes(columns, sets, percent, F.floor(F.col("n") * percent / 100 / SURE) + 1)
+    groups = similar_classes(columns, sets, percent, F.floor(F.col("n") * percent / 100 / SURE) + 1, lambda n: unseen_members(n, percent))
     named = described.select("doc_id", "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
     ids = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -90,7 +90,7 @@ def similar_lines(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
         once = long.join(chosen, "class", "left_semi").groupBy("class").agg(F.min("line").alias("line"))
         return once.mapInArrow(listed, "class long, members array<int>")
 
-    columns = cut(long.mapInArrow(signed, "class long, n long, bands array<long>")).select("class", "n", F.lit(0).alias("at"), F.explode("bands").alias("ngram"))
+    columns = cut(long.mapInArrow(signed, "class long, n long, bands array<long>")).select("class", "n", F.explode("bands").alias("ngram"))
     groups = similar_classes(columns, sets, percent).withColumnRenamed("node", "class").withColumnRenamed("component", "component_id")
     named = lines.join(groups, "class", "left").withColumn("component_id", F.coalesce("component_id", "class"))
     first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
