@@ -35,6 +35,18 @@ def test_words_are_found_and_equal_words_hash_alike():
     assert found.hashes[0] == found.hashes[3] == found.hashes[-1] and (found.hashes[:4] == found.hashes[5:9]).all()
 
 
+def test_tasks_and_queries_agree_on_the_members_left_out(spark):
+    got = spark.range(500).select("id", jaccard.unseen_members(F.col("id"), 80).alias("unseen")).collect()
+    assert {r.id: r.unseen for r in got} == {n: jaccard.unseen_members(n, 80) for n in range(500)}
+
+
+def test_texts_that_share_a_key_keep_their_own_sets(spark):
+    text = prose(1, 60)
+    near = text.rsplit(" ", 1)[0] + " end"
+    rows = spark.createDataFrame([(1, text), (1, prose(2, 60)), (2, near), (3, prose(3, 60))], "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id) for r in jaccard.similar_documents(rows).collect()) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
 @pytest.mark.parametrize("crowd", [256, 2])
 def test_similar_documents_are_grouped_exactly(docs, monkeypatch, crowd):
     monkeypatch.setattr(jaccard, "CROWD", crowd)
