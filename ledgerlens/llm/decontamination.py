@@ -1,8 +1,9 @@
 """Benchmark decontamination: find test items in training texts, edited copies included.
 
-Runs of three words are seeds. Seeds that an item's other seeds show to be
-ordinary phrases are dropped, so the rare ones join texts to items. Around the
-seeds, a Smith-Waterman alignment by words scores how much of the item is there.
+Runs of three words are seeds, and every seed joins texts to items. Ordinary
+phrases do so too, but where too few of the item's words stand around a seed, no
+alignment can pass and none is made. Around the other seeds, a Smith-Waterman
+alignment by words scores how much of the item is there.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.words import runs, word_hashes
 
 SEED_WORDS = 3
-#: A seed is ordinary if so many times more documents have it than have the item's median seed.
-ORDINARY = 4
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Part of the best possible score from which a passage counts as a copy of the item.
 MIN_SCORE = 0.5
 #: Bytes of item texts looked for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
+#: Places in a text whose words are counted at once.
+PLACES = 4096
 
 
 class Items(NamedTuple):
@@ -47,30 +48,6 @@ def index_items(ids: list, texts: list[str]) -> Items:
     return Items(ids, words, flat[order], item[order], place[order])
 
 
-def only_rare(items: Items, docs: DataFrame, text: str) -> Items:
-    """Drop ordinary seeds, by the number of documents that have each."""
-    seeds = np.unique(items.seeds)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for hashes in word_hashes(batch["text"]).each():
-                found = runs(hashes, SEED_WORDS)
-                at = np.searchsorted(seeds, found).clip(max=len(seeds) - 1)
-                total[np.unique(at[seeds[at] == found])] += 1
-        yield pa.RecordBatch.from_pydict({"seed": pa.array(np.flatnonzero(total)), "n": pa.array(total[total > 0])})
-
-    if not len(seeds):
-        return items
-    counts = np.zeros(len(seeds))
-    for seed, n in docs.select(F.col(text).alias("text")).mapInArrow(counted, "seed long, n long").groupBy("seed").sum("n").collect():
-        counts[seed] = n
-    own = counts[np.searchsorted(seeds, items.seeds)]
-    usual = np.array([np.median(own[items.item == i]) if (items.item == i).any() else 0 for i in range(len(items.ids))])
-    rare = own <= ORDINARY * np.maximum(usual[items.item], 1)
-    return items._replace(seeds=items.seeds[rare], item=items.item[rare], place=items.place[rare])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     """Best local alignment score and the place in the passage where it ends."""
     step = -GAP * np.arange(len(passage) + 1)
@@ -84,18 +61,47 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def reach(length: int | np.ndarray, min_score: float) -> int | np.ndarray:
+    """Words that a copy can have more than its item of so many words, and still pass."""
+    return np.ceil(length * (MATCH - min_score) / -GAP).astype(np.int64)
+
+
+def places(hashes: np.ndarray, items: Items, min_score: float) -> tuple[np.ndarray, np.ndarray]:
+    """Items and where in the text they would begin, by each seed that has enough of the item's words around it.
+
+    A word of the item adds MATCH to a score at most, so no copy that passes is left out.
+    """
+    found = runs(hashes, SEED_WORDS)
+    first, last = np.searchsorted(items.seeds, found, "left"), np.searchsorted(items.seeds, found, "right")
+    n = last - first
+    which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    pairs = np.column_stack((items.item[which], np.repeat(np.arange(len(found)), n) - items.place[which]))
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    if not len(pairs):
+        return pairs[:, 0], pairs[:, 1]
+    different, word = np.unique(hashes, return_inverse=True)
+    stands = np.append(np.sort(word * len(hashes) + np.arange(len(hashes))), len(different) * len(hashes))
+    enough = []
+    for k in range(0, len(pairs), PLACES):
+        item, begin = pairs[k:k + PLACES].T
+        words = [items.words[i] for i in item]
+        size = np.array([len(w) for w in words])
+        extra, flat = reach(size, min_score), np.concatenate(words)
+        at = np.searchsorted(different, flat).clip(max=len(different) - 1)
+        low, high = (at * len(hashes) + np.repeat(x.clip(0, len(hashes)), size) for x in (begin - extra, begin + size + extra))
+        there = (different[at] == flat) & (stands[np.searchsorted(stands, low)] < high)
+        enough.append(np.add.reduceat(there, np.cumsum(size) - size, dtype=np.int64) * MATCH / size >= min_score)
+    return tuple(pairs[np.concatenate(enough)].T)
+
+
 def copies(hashes: np.ndarray, items: Items, min_score: float) -> Iterator[tuple[int, float, int, int]]:
     """Item, score, first word and end of each item's best copy in a text."""
-    found = runs(hashes, SEED_WORDS)
-    if not len(found) or not len(items.seeds):
+    if not len(hashes) or not len(items.seeds):
         return
-    first, last = np.searchsorted(items.seeds, found, "left"), np.searchsorted(items.seeds, found, "right")
-    at = np.flatnonzero(last > first)
-    spots = np.repeat(at, (last - first)[at])
-    which = np.concatenate([np.zeros(0, np.int64), *[np.arange(first[i], last[i]) for i in at]])
-    for item in np.unique(items.item[which]):
+    which, all_begins = places(hashes, items, min_score)
+    found, first = np.unique(which, return_index=True)
+    for item, begins in zip(found, np.split(all_begins, first[1:]), strict=False):
         words = items.words[item]
-        begins = np.sort((spots - items.place[which])[items.item[which] == item])
         best = (0.0, 0, 0)
         for group in np.split(begins, np.flatnonzero(np.diff(begins) > len(words)) + 1):
             if len(group) < min(2, len(words) - SEED_WORDS + 1):
@@ -122,14 +128,14 @@ def item_copies(text: Column, items: Items, min_score: float = MIN_SCORE) -> Col
     return searched(text)
 
 
-def indexed_blocks(docs: DataFrame, benchmark: DataFrame, text: str, item: str, item_text: str) -> Iterator[Items]:
+def indexed_blocks(benchmark: DataFrame, item: str, item_text: str) -> Iterator[Items]:
     """The benchmark's items in blocks of bounded size, ready to be looked for."""
     rows = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("id"), F.col(item_text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     for k in range(blocks):
         own = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("id", "text").collect()
-        yield only_rare(index_items([r["id"] for r in own], [r["text"] for r in own]), docs, text)
+        yield index_items([r["id"] for r in own], [r["text"] for r in own])
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, key: str = "doc_id", text: str = "text",
@@ -141,7 +147,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: floa
     they are only found in a text that is nothing else.
     """
     kind, out = benchmark.schema[item].dataType, None
-    for items in indexed_blocks(docs, benchmark, text, item, item_text):
+    for items in indexed_blocks(benchmark, item, item_text):
         ids = F.array(*[F.lit(i) for i in items.ids]).cast(f"array<{kind.simpleString()}>")
         part = (docs.select(F.col(key).alias("doc_id"), F.explode(item_copies(F.col(text), items, min_score)).alias("c"))
                 .select("doc_id", F.get(ids, F.col("c.item")).alias("item_id"), "c.score", "c.start", "c.end"))
@@ -152,6 +158,6 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: floa
 def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, text: str = "text",
                              item: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text holds no copy of any item, with all their columns."""
-    for items in list(indexed_blocks(docs, benchmark, text, item, item_text)):
+    for items in indexed_blocks(benchmark, item, item_text):
         docs = docs.where(F.size(item_copies(F.col(text), items, min_score)) == 0)
     return docs

@@ -187,3 +187,11 @@ def test_benchmark_copies_survive_edits(spark):
     got = {(r.doc_id, r.item_id): r for r in decontamination.find_benchmark_copies(docs, benchmark).collect()}
     assert set(got) == {(0, 1), (1, 2)} and got[1, 2].score == 1 and 50 <= got[0, 1].start <= 52
     assert {r.doc_id for r in decontamination.without_benchmark_copies(docs, benchmark).collect()} == {2, 3, 4, 5}
+
+
+def test_many_copies_of_a_benchmark_item_do_not_hide_each_other(spark):
+    item = prose(1, 20)
+    edited = " ".join("new" if i % 4 == 3 else w for i, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(i, f"{prose(10 + i, 30)} {edited} {prose(40 + i, 30)}") for i in range(12)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_benchmark_copies(docs, benchmark).collect()} == set(range(12))
