@@ -2,8 +2,8 @@
 
 Runs of three words are seeds, and every seed joins texts to items. Ordinary
 phrases do so too, but where too few of the item's words stand around a seed, no
-alignment can pass and none is made. Around the other seeds, a Smith-Waterman
-alignment by words scores how much of the item is there.
+alignment can pass and none is made. Around each of the others, a Smith-Waterman
+alignment by words scores how much of the item is there; the score alone decides.
 """
 
 from __future__ import annotations
@@ -75,8 +75,7 @@ def places(hashes: np.ndarray, items: Items, min_score: float) -> tuple[np.ndarr
     first, last = np.searchsorted(items.seeds, found, "left"), np.searchsorted(items.seeds, found, "right")
     n = last - first
     which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-    pairs = np.column_stack((items.item[which], np.repeat(np.arange(len(found)), n) - items.place[which]))
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    pairs = np.unique(np.column_stack((items.item[which], np.repeat(np.arange(len(found)), n) - items.place[which])), axis=0)
     if not len(pairs):
         return pairs[:, 0], pairs[:, 1]
     different, word = np.unique(hashes, return_inverse=True)
@@ -102,12 +101,11 @@ def copies(hashes: np.ndarray, items: Items, min_score: float) -> Iterator[tuple
     found, first = np.unique(which, return_index=True)
     for item, begins in zip(found, np.split(all_begins, first[1:]), strict=False):
         words = items.words[item]
+        extra = int(reach(len(words), min_score))
         best = (0.0, 0, 0)
         for group in np.split(begins, np.flatnonzero(np.diff(begins) > len(words)) + 1):
-            if len(group) < min(2, len(words) - SEED_WORDS + 1):
-                continue
-            a = max(0, int(group[0]) - len(words) // 2)
-            passage = hashes[a:int(group[-1]) + len(words) + len(words) // 2]
+            a = max(0, int(group[0]) - extra)
+            passage = hashes[a:int(group[-1]) + len(words) + extra]
             score, end = align(words, passage)
             if score / len(words) > best[0]:
                 _, back = align(words[::-1], passage[:end][::-1])

@@ -195,3 +195,12 @@ def test_many_copies_of_a_benchmark_item_do_not_hide_each_other(spark):
     docs = spark.createDataFrame([(i, f"{prose(10 + i, 30)} {edited} {prose(40 + i, 30)}") for i in range(12)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert {r.doc_id for r in decontamination.find_benchmark_copies(docs, benchmark).collect()} == set(range(12))
+
+
+def test_three_words_in_a_row_are_enough_to_align_a_benchmark_item(spark):
+    words = prose(1, 16).split()
+    edited = " ".join("new" if i + 1 in (3, 6, 9, 12, 16) else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(0, f"{prose(10, 30)} {edited} {prose(11, 30)}")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontamination.find_benchmark_copies(docs, benchmark).collect()}
+    assert got == {0: 9 / 16}
