@@ -4,7 +4,9 @@ Only suffixes that begin at minimisers are kept: positions whose run of words
 has the smallest hash within a window. Equal passages of MIN_WORDS words or more
 have such a position in common. Suffixes that share their first run with another
 are sorted over the whole corpus; neighbours are compared, and what they share is
-extended to the left and to the right.
+extended to the left and to the right. Other suffixes can sort between two that
+need the words to their left for a match, so the stretches of MIN_WORDS words
+around a suffix are also looked up by their hashes.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import cut
-from ledgerlens.llm.words import runs, word_hashes
+from ledgerlens.llm.words import BASE, INVERSE, mix, powers, runs, word_hashes
 
 MIN_WORDS = 50
 RUN = 8
@@ -62,6 +64,24 @@ def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
 
 
+def stretches(right: np.ndarray, left: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, words before the suffix and hashes of the stretches around suffixes that can stand elsewhere.
+
+    They hold the suffix's first run and go no further right than ``shared``, the
+    most words that the suffix has in common with any other.
+    """
+    words = right.shape[1]
+    before = np.arange(max(words - RUN, 0) + 1)
+    possible = (before <= (left != 0).sum(axis=1)[:, None]) & (words - before <= np.minimum(shared, (right != 0).sum(axis=1))[:, None])
+    rows = np.flatnonzero(possible.any(axis=1))
+    codes = mix(np.concatenate((left[rows, ::-1], right[rows]), axis=1)) * powers(BASE, 2 * words)
+    total = np.concatenate((np.zeros((len(rows), 1), np.uint64), np.cumsum(codes, axis=1, dtype=np.uint64)), axis=1)
+    begin = words - before
+    hashes = mix((total[:, begin + words] - total[:, begin]) * powers(INVERSE, words + 1)[begin])
+    row, k = np.nonzero(possible[rows])
+    return rows[row], before[k], hashes[row, k]
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Stretches of text that stand elsewhere too: ``doc_id``, ``start``, ``end`` in words, end exclusive.
 
@@ -93,17 +113,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
                     yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc.as_py()] * len(right)), "at": pa.array(at[at < len(hashes)], pa.int64()),
                                                       "suffix": pa.array([r.tobytes() for r in right], pa.binary()), "before": pa.array([r.tobytes() for r in left], pa.binary())})
 
-    whole = f"doc_id {kind}, at long, suffix binary, before binary"
+    whole, columns = f"doc_id {kind}, at long, suffix binary, before binary", ["doc_id", "at", "suffix", "before", "end", "stretch"]
     suffix = cut(rows.join(places, "doc_id").mapInArrow(suffixes, whole))
 
+    def edge(row: pa.RecordBatch) -> pa.RecordBatch:
+        return row.append_column("end", pa.nulls(1, pa.int64())).append_column("stretch", pa.nulls(1, pa.int64()))
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages that neighbours share, with null contexts; then the first and last suffix as they are."""
+        """Passages that neighbours share and stretches to look up, with null contexts; the first and last suffix as they are."""
         last = None
         for batch in batches:
             if not len(batch):
                 continue
             if last is None:
-                yield batch.slice(0, 1).append_column("end", pa.nulls(1, pa.int64()))
+                yield edge(batch.slice(0, 1))
             table = pa.Table.from_batches(([last] if last else []) + [batch]).combine_chunks()
             last = batch.slice(len(batch) - 1)
             right, left = (np.frombuffer(b"".join(table[c].to_pylist()), ">u2").reshape(len(table), -1) for c in ("suffix", "before"))
@@ -114,16 +137,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
             both = np.concatenate((hit, hit + 1))
             none = pa.nulls(len(both), pa.binary())
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(both)), pa.array(at[both] - np.tile(before[hit], 2)), none, none,
-                                              pa.array(at[both] + np.tile(after[hit], 2))], ["doc_id", "at", "suffix", "before", "end"])
+                                              pa.array(at[both] + np.tile(after[hit], 2)), pa.nulls(len(both), pa.int64())], columns)
+            # the first of several with equal contexts stands for all; the batch's ends may have nearer neighbours outside
+            most = np.maximum(np.append(min_words, after), np.append(after, min_words))
+            most[1:][(right[1:] == right[:-1]).all(axis=1) & (left[1:] == left[:-1]).all(axis=1)] = 0
+            row, k, hashes = stretches(right, left, most)
+            none = pa.nulls(len(row), pa.binary())
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(at[row] - k), none, none, pa.array(at[row] - k + min_words),
+                                              pa.array(hashes.view(np.int64))], columns)
         if last is not None:
-            yield last.append_column("end", pa.nulls(1, pa.int64()))
+            yield edge(last)
 
-    order = ["suffix", "doc_id", "at"]
+    order = ["suffix", "before", "doc_id", "at"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = cut(suffix.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(compared, f"{whole}, end long"))
-    edges = found.where("end is null").drop("end").repartition(1).sortWithinPartitions(*order).mapInArrow(compared, f"{whole}, end long")
-    spans = found.union(edges).where("end is not null").select("doc_id", F.col("at").alias("start"), "end")
-    return merged(spans)
+    found = cut(suffix.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(compared, f"{whole}, end long, stretch long"))
+    edges = (found.where("end is null").drop("end", "stretch").repartition(1).sortWithinPartitions(*order)
+             .mapInArrow(compared, f"{whole}, end long, stretch long").where("stretch is null"))
+    looked_up, place = found.where("stretch is not null"), F.struct("doc_id", "at")
+    again = looked_up.groupBy("stretch").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("stretch")
+    spans = found.where("stretch is null").union(edges).where("end is not null").drop("stretch").union(looked_up.join(again, "stretch").drop("stretch"))
+    return merged(spans.select("doc_id", F.col("at").alias("start"), "end"))
 
 
 def merged(spans: DataFrame) -> DataFrame:

@@ -178,6 +178,16 @@ def test_repeated_passages_are_found_whole(spark):
     assert got == {(0, 30, 100), (1, 0, 70)}
 
 
+def test_repeated_passages_are_found_whatever_sorts_between(spark):
+    line = prose(1, 20)
+    texts = [f"{prose(10 + i, 40)} {line} {prose(200 + i, 40)}" for i in range(100)]
+    for k in range(0, 100, 10):  # ten pairs share 30 more words before the line
+        own = prose(500 + k, 30)
+        texts[k], texts[k + 5] = (f"{prose(600 + i, 10)} {own} {line} {prose(700 + i, 40)}" for i in (k, k + 5))
+    got = {(r.doc_id, r.start, r.end) for r in passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {(k, 10, 60) for k in range(0, 100, 5)}
+
+
 def test_benchmark_copies_survive_edits(spark):
     items = [(1, prose(1, 40)), (2, prose(2, 30)), (3, None), (4, ""), (5, "tiny item")]
     edited = " ".join("new" if i % 8 == 7 else w for i, w in enumerate(items[0][1].split()))
