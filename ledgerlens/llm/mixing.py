@@ -67,7 +67,7 @@ def split(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarr
 
 
 def fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of a source's last block, the documents in random order that still fit its quota."""
+    """Of a source's block that is too large as a whole, the documents in random order that still fit its quota."""
     rows = rows.sort_values(["order", "size", "key"])
     left, taken = rows["quota"].iloc[0], []
     for size in rows["size"]:
@@ -94,35 +94,51 @@ def plan_mix(docs: DataFrame, weights: Sequence[float], share: float = 1.0, limi
     facts = spark.createDataFrame(sources, "_source string, source_size long, target double, blocks int")
     placed = (narrow.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "key"), F.col("blocks")).cast("int")).drop("_source", "blocks"))
-    by_block: dict[str | None, list[tuple[int, int]]] = {}
-    for r in placed.groupBy("source", "block").agg(F.sum("size").alias("size")).orderBy("source", "block").collect():
-        by_block.setdefault(r["source"], []).append((r["block"], r["size"]))
+    by_block: dict[str | None, list[tuple[int, int, int]]] = {}
+    least = F.min(F.when(F.col("size") > 0, F.col("size")))
+    for r in placed.groupBy("source", "block").agg(F.sum("size").alias("size"), least.alias("least")).orderBy("source", "block").collect():
+        by_block.setdefault(r["source"], []).append((r["block"], r["size"], r["least"]))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    random = F.xxhash64(F.lit(seed + 1), "key")
+
+    def filled(open_blocks: list[tuple[str | None, int, int, float]]) -> DataFrame:
+        """The documents taken from blocks, one of each source, that are too large as a whole."""
+        edge = placed.join(F.broadcast(spark.createDataFrame(open_blocks, "_source string, _block int, copy int, quota double")), same)
+        fitting = (edge.select("source", "block", "key", "size", "quota", random.alias("order")).groupBy("source")
+                   .applyInPandas(fill, f"source string, block int, key {dict(placed.dtypes)['key']}").distinct())
+        return (edge.alias("e").join(fitting.alias("f"), F.col("e.key").eqNullSafe(F.col("f.key")) & F.col("e.source").eqNullSafe(F.col("f.source")), "left_semi")
+                .select("key", "source", "block", "copy", F.pmod(random, F.lit(shards)).cast("int").alias("shard"), "size"))
 
-    rng, chosen, last = np.random.default_rng(seed), [], []
+    rng, chosen, waiting, quota = np.random.default_rng(seed), [], [], {}
     for name in (order := sorted(by_block, key=lambda s: (s is None, s or ""))):
         blocks = [by_block[name][i] for i in rng.permutation(len(by_block[name]))]
         passes = int(goal[name] // sizes[name]) if sizes[name] else 0
-        left, own = goal[name] - passes * sizes[name], [(b, c) for c in range(passes) for b, _ in blocks]
-        for block, size in blocks:
-            if size > left:
-                last.append((name, block, passes, float(left)))
-                break
-            own.append((block, passes))
-            left -= size
-        chosen.append(own)
+        quota[name] = goal[name] - passes * sizes[name]
+        chosen.append([(b, c) for c in range(passes) for b, _, _ in blocks])
+        waiting.append((name, passes, iter(blocks), chosen[-1]))
+    parts = []
+    while True:  # until no document left would fit
+        open_blocks = []
+        for name, passes, blocks, own in waiting:
+            for block, size, smallest in blocks:
+                if size <= quota[name]:
+                    own.append((block, passes))
+                    quota[name] -= size
+                elif smallest <= quota[name]:
+                    open_blocks.append((name, block, passes, float(quota[name])))
+                    break
+        if not open_blocks:
+            break
+        parts.append(cut(filled(open_blocks)))
+        for r in parts[-1].groupBy("source").agg(F.sum("size").alias("size")).collect():
+            quota[r["source"]] = max(0.0, quota[r["source"]] - r["size"])
     quotas = split(np.array([len(own) for own in chosen], np.int64), shards, rng) if chosen else np.zeros((shards, 0), np.int64)
     whole = [(name, block, copy, int(shard)) for name, own, quota in zip(order, chosen, quotas.T, strict=True)
              for (block, copy), shard in zip(own, np.repeat(np.arange(shards), quota), strict=True)]
     whole = spark.createDataFrame(whole, "_source string, _block int, copy int, shard int")
-    last = spark.createDataFrame(last, "_source string, _block int, copy int, quota double")
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
-    edge = placed.join(F.broadcast(last), same)
-    random = F.xxhash64(F.lit(seed + 1), "key")
-    fitting = (edge.select("source", "block", "key", "size", "quota", random.alias("order")).groupBy("source")
-               .applyInPandas(fill, f"source string, block int, key {dict(placed.dtypes)['key']}").distinct())
-    part = (edge.alias("e").join(fitting.alias("f"), F.col("e.key").eqNullSafe(F.col("f.key")) & F.col("e.source").eqNullSafe(F.col("f.source")), "left_semi")
-            .select("key", "source", "block", "copy", F.pmod(random, F.lit(shards)).cast("int").alias("shard")))
-    taken = placed.join(F.broadcast(whole), same).select("key", "source", "block", "copy", "shard").union(part)
+    taken = placed.join(F.broadcast(whole), same).select("key", "source", "block", "copy", "shard")
+    for part in parts:
+        taken = taken.union(part.drop("size"))
     return Mix(placed, taken)
 
 

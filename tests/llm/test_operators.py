@@ -164,6 +164,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_documents(rows, (3, 1, 2), share=1.5).count() == len(taken)
 
 
+def test_a_long_document_does_not_leave_the_mix_short(spark):
+    rows = spark.createDataFrame([(i, "word " * (3000 if i == 640 else 10), "s") for i in range(641)], "doc_id long, text string, source string")
+    for seed in range(3):
+        mix = mixing.plan_mix(rows, (1,), share=0.3, seed=seed)
+        assert mix.taken.join(mix.sizes, "key").agg(F.sum("size")).first()[0] == 2820
+
+
 def test_similar_lines_keep_one(spark):
     line = "the quick brown fox jumps over the lazy dog again and again and again"
     rows = spark.createDataFrame([(2, line + "\nshort\n\nabc"), (1, "other words entirely in this line\n" + line.replace("lazy", "hazy")), (3, "abc\nabd"), (4, None)], "doc_id long, text string")
