@@ -41,6 +41,15 @@ def shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams ^ (grams >> np.uint32(13)), starts[:-1], starts[1:] - SHINGLE
 
 
+def set_sizes(grams: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """How many different shingles each line has."""
+    n = last - first
+    line = np.repeat(np.arange(len(n)), n)
+    members = np.sort(line.astype(np.uint64) << np.uint64(32) | grams[np.arange(len(line)) + np.repeat(first - np.cumsum(n) + n, n)])
+    new = np.append(True, members[1:] != members[:-1])
+    return np.bincount((members[new] >> np.uint64(32)).astype(np.int64), minlength=len(n))
+
+
 def band_keys(lines: pa.Array) -> np.ndarray:
     """One key for each band (columns) of each line's signature (rows)."""
     grams, first, last = shingles(lines)
@@ -76,8 +85,7 @@ def similar_lines(docs: DataFrame, percent: int = PERCENT, key: str = "doc_id",
             seen.update(names)
             if new:
                 own = batch.take(pa.array(new))
-                _, first, last = shingles(own["line"])
-                yield pa.RecordBatch.from_pydict({"class": own["class"], "n": pa.array(last - first, pa.int64()),
+                yield pa.RecordBatch.from_pydict({"class": own["class"], "n": pa.array(set_sizes(*shingles(own["line"])), pa.int64()),
                                                   "bands": pa.array(list(band_keys(own["line"]).view(np.int64)), pa.list_(pa.int64()))})
 
     def sets(chosen: DataFrame) -> DataFrame:

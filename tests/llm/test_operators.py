@@ -171,6 +171,11 @@ def test_a_long_document_does_not_leave_the_mix_short(spark):
         assert mix.taken.join(mix.sizes, "key").agg(F.sum("size")).first()[0] == 2820
 
 
+def test_lines_that_repeat_a_sign_are_similar(spark):
+    rows = spark.createDataFrame([(1, "-" * 30), (2, "-" * 50), (3, "ha " * 13), (4, "ha " * 20)], "doc_id long, text string")
+    assert {r.doc_id for r in lines.similar_lines(rows).collect() if r.kept} == {1, 3}
+
+
 def test_similar_lines_keep_one(spark):
     line = "the quick brown fox jumps over the lazy dog again and again and again"
     rows = spark.createDataFrame([(2, line + "\nshort\n\nabc"), (1, "other words entirely in this line\n" + line.replace("lazy", "hazy")), (3, "abc\nabd"), (4, None)], "doc_id long, text string")
