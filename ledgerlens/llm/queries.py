@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, jaccard, language, lines, mixing, passages, quality, secrets, tokens, urls
+from ledgerlens.llm import decontamination, divergence, jaccard, language, lines, mixing, passages, quality, secrets, tokens, urls, vectors
 from ledgerlens.session import work_dir
 
 END_OF_DOCUMENT = 2
@@ -91,3 +91,17 @@ def similar_line_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that stand in more than one place."""
     return passages.repeated_passages(table(spark, sf_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's code and how much is lost by it, alone and over all vectors with its label."""
+    found = vectors.compress_vectors(table(spark, sf_dir, "embeddings"))
+    labels = found.rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return found.rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vectors.digest(found.codebooks)).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one off."""
+    return divergence.source_divergence(table(spark, sf_dir, "documents"))
