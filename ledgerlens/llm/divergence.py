@@ -54,7 +54,8 @@ def different_texts(docs: DataFrame, text: str, lang: str, source: str) -> DataF
 def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``lang``, ``source``, ``term``, ``n`` and ``docs``: how often a source has a term, and in how many documents.
 
-    Each language and source also has a row with a null term, so that those without terms are known.
+    Each task gives its own counts, still to be added up. Each language and source also has
+    rows with a null term, so that those without terms are known.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times: dict[tuple[str, str], Counter] = defaultdict(Counter)
@@ -91,8 +92,20 @@ def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source:
                         added = 0
         yield from rows()
 
-    return (different_texts(docs, text, lang, source).select("lang", "text", "copies").mapInArrow(counted, "lang string, source string, term binary, n long, docs long")
-            .groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    return different_texts(docs, text, lang, source).select("lang", "text", "copies").mapInArrow(counted, "lang string, source string, term binary, n long, docs long")
+
+
+def common_terms(counts: DataFrame, min_documents: int) -> DataFrame:
+    """``counts`` added up, of terms that so many documents of their language have, and of null terms.
+
+    ``lang_n`` counts the term in its whole language, and ``first`` is 1 in one row of each term and language.
+    All of it takes a single shuffle, since rows that meet in a sum share the language and term.
+    """
+    added = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    same = Window.partitionBy("lang", "term")
+    return (added.select("lang", "source", F.col("term").cast("string").alias("term"), "n", F.sum("n").over(same).alias("lang_n"), F.sum("docs").over(same).alias("lang_docs"),
+                         (F.row_number().over(same.orderBy("source")) == 1).cast("long").alias("first"))
+            .where(F.col("term").isNull() | (F.col("lang_docs") >= min_documents)).drop("lang_docs"))
 
 
 def share(n: str, total: str, terms_kept: str) -> Column:
@@ -139,27 +152,23 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     A source without terms still has its distances; without any common terms they are
     0. An only source has no others to compare with, and no rows stay without documents.
     """
-    counts = saved(term_counts(docs, text, lang, source), "term-counts")
-    kept = (counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= min_documents).drop("docs"))
-    own = saved(counts.drop("docs").join(kept, ["lang", "term"]), "common-terms")
+    found = saved(common_terms(term_counts(docs, text, lang, source), min_documents), "common-terms")
+    own = found.where("term is not null")
     sizes = own.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    languages = own.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.countDistinct("term").alias("terms"))
-    groups = (counts.where("term is null").select("lang", "source").join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
-              .fillna(0, ["total", "lang_total", "terms"]))
-    shares = own.join(groups, ["lang", "source"]).select("lang", "source", "term", share("n", "total", "terms").alias("share"), share("lang_n", "lang_total", "terms").alias("lang_share"))
-
+    languages = own.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.sum("first").alias("terms"))
     # Blocks of terms small enough for one task whatever the number of sources.
     blocks = F.greatest(F.lit(1), F.ceil(F.col("terms") * F.count("*").over(Window.partitionBy("lang")) / CELLS)).cast("int")
-    blocked = groups.select("lang", "source", F.coalesce(share("0", "total", "terms"), F.lit(0)).alias("none"), blocks.alias("blocks"))
-    by_language = blocked.groupBy("lang").agg(F.first("blocks").alias("blocks"))
-    left = shares.join(by_language, "lang").select("lang", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"), "source", "term", "share")
-    right = blocked.select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", "none")
+    groups = saved(found.where("term is null").select("lang", "source").join(sizes, ["lang", "source"], "left").join(languages, "lang", "left")
+                   .fillna(0, ["total", "lang_total", "terms"]).withColumn("blocks", blocks), "sources")
+    shares = own.join(groups, ["lang", "source"]).select("lang", "source", "term", F.pmod(F.xxhash64("term"), "blocks").cast("int").alias("block"),
+                                                         share("n", "total", "terms").alias("share"), share("lang_n", "lang_total", "terms").alias("lang_share"))
+    left = shares.select("lang", "block", "source", "term", "share")
+    right = groups.select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", F.coalesce(share("0", "total", "terms"), F.lit(0)).alias("none"))
     sums = (left.groupBy("lang", "block").cogroup(right.groupBy("lang", "block")).applyInArrow(pair_sums, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     both = F.explode(F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item"))))
     pairs = sums.select("lang", both.alias("p"), "value").select("lang", "p.source", F.lit("pair").alias("part"), "p.item", "value")
 
-    found = shares.where("share > lang_share").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("lang_share")).alias("value"))
+    unusual = shares.where("share > lang_share").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("lang_share")).alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", rank).union(found.withColumn("rank", rank).where(F.col("rank") <= top))
+    return pairs.withColumn("rank", rank).union(unusual.withColumn("rank", rank).where(F.col("rank") <= top))
