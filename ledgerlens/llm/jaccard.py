@@ -10,7 +10,8 @@ is too low for their sets' sizes are discarded, the rest compared in full.
 
 Columns that many documents share, as in a large group of near copies, would form
 all pairs of them. Such documents are dealt into blocks instead, and each pair of
-blocks is one dense product that gives out only the similar pairs.
+blocks is one dense product that gives out only as many links as connect its
+similar documents.
 """
 
 from __future__ import annotations
@@ -139,8 +140,27 @@ def meeting(shared: DataFrame, percent: int, unseen: Callable[[Column], Column])
     return counts.where(enough(most, F.col("n"), F.col("m"), percent)).select("a", "b")
 
 
+def forest(similar: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Two rows of places: the fewest links that connect, beside the known ones, all that a symmetric matrix connects."""
+    left, links = np.ones(len(similar), bool), []
+    while left.any():
+        new, near = np.array([left.argmax()]), np.zeros(len(similar), bool)
+        while len(new):
+            while len(new):
+                left[new] = False
+                near |= similar[new].any(axis=0)
+                new = np.flatnonzero(known[new].any(axis=0) & left)
+            new = np.flatnonzero(near & left)[:1]
+            links += [((similar[at] & ~left).argmax(), at) for at in new]
+    return np.array(links, np.int64).reshape(-1, 2).T
+
+
 def multiplied(sets: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs ``a``, ``b`` within each ``group`` of sets, by products of blocks of BLOCK sets."""
+    """Links ``a``, ``b`` that connect all similar sets within each ``group``, by products of blocks of BLOCK sets.
+
+    A product of a block with itself gives out fewer links than it has sets, however
+    many pairs are similar; one of two blocks only links that these leave open.
+    """
     blocks = sets.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -148,7 +168,6 @@ def multiplied(sets: DataFrame, percent: int) -> DataFrame:
              .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "class", "members"))
 
     def product(batch: pa.Table) -> pa.Table:
-        i, j = batch["i"][0].as_py(), batch["j"][0].as_py()
         names, own = batch["class"].to_numpy(), batch["own"].to_numpy()
         members = batch["members"].combine_chunks()
         sizes = np.diff(members.offsets.to_numpy())
@@ -159,9 +178,10 @@ def multiplied(sets: DataFrame, percent: int) -> DataFrame:
             incidence = np.zeros((len(names), 4096), np.float32)
             incidence[row[part], column[part] - k] = 1
             shared += incidence @ incidence.T
-        a, b = np.nonzero((shared * (100 + percent) >= (sizes[:, None] + sizes) * percent) & (names[:, None] < names)
-                          & ((own[:, None] != own) | (i == j)))
-        return pa.table({"a": names[a], "b": names[b]})
+        similar = shared * (100 + percent) >= (sizes[:, None] + sizes) * percent
+        known = similar & (own[:, None] == own) & (batch["i"][0] != batch["j"][0])
+        a, b = names[forest(similar, known)]
+        return pa.table({"a": a, "b": b})
 
     return dealt.groupBy("group", "i", "j").applyInArrow(product, "a long, b long")
 

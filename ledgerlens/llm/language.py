@@ -15,13 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import pieces
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Documents per language that training reads at most (on average), and words the model keeps.
+#: Documents per language that training reads at most (on average), and words that the model keeps of all languages together.
 TRAINING_DOCUMENTS = 1000
 VOCABULARY = 100_000
 LONGEST_GRAM = 4
@@ -43,6 +43,16 @@ def grams_of(word: str, n: int) -> list[str]:
     return [marked[i:i + n] for i in range(len(marked) - n + 1)]
 
 
+def word_counts(text: str) -> Counter[str]:
+    """Words of letters alone, in lower case; numeric signs such as a half part them like spaces."""
+    found = Counter(WORD.findall(text.lower()))
+    for run in [w for w in found if not w.isalpha()]:
+        n = found.pop(run)
+        for word in "".join(c if c.isalpha() else " " for c in run).split():
+            found[word] += n
+    return found
+
+
 def log_frequencies(counts: dict[str, np.ndarray], totals: np.ndarray) -> np.ndarray:
     """Smoothed log relative frequency of each entry in each language."""
     if not counts:
@@ -55,8 +65,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     """Learn word and n-gram frequencies from rows with a text and a language.
 
     Reads a sample of about ``documents`` rows per language, chosen by a hash of
-    the key, and keeps the ``vocabulary`` most frequent words, so the model's
-    size is bounded whatever the table holds. Rows with a null text or language
+    the key, and keeps the most frequent words of each language, which share the
+    ``vocabulary`` equally, so the model's size is bounded whatever the table holds. Rows with a null text or language
     teach nothing; without any rows the model knows no language.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
@@ -67,7 +77,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, documents / sizes[name]))])
     chosen = rows.where(F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 20)) < share[F.col(lang).cast("string")] * (1 << 20))
     words = (chosen.select(F.col(lang).cast("string").alias("l"), F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("w"))
-             .where("w != ''").groupBy("l", "w").count().orderBy(F.desc("count"), "l", "w").limit(vocabulary))
+             .where("w != ''").groupBy("l", "w").count()
+             .withColumn("place", F.row_number().over(Window.partitionBy("l").orderBy(F.desc("count"), "w"))).where(F.col("place") <= -(-vocabulary // len(languages))).drop("place"))
     at = {name: i for i, name in enumerate(languages)}
     by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     by_gram: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
@@ -113,7 +124,7 @@ def scorer(model: Model) -> Callable[[str | None], tuple[str, float]]:
     def judge(text: str | None) -> tuple[str, float]:
         total, n = np.zeros(len(model.languages)), 0
         for piece in pieces(text):
-            counts = list(Counter(WORD.findall(piece.lower())).items())
+            counts = list(word_counts(piece).items())
             for k in range(0, len(counts), REMEMBERED // 2):
                 part = counts[k:k + REMEMBERED // 2]
                 if len(known) + len(part) > base + REMEMBERED:

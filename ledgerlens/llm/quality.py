@@ -63,9 +63,9 @@ def frequencies(data: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def each_text(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes and word hashes of every text."""
+    """Bytes and word hashes of every text, both as written."""
     data, starts = buffer_of(texts)
-    for a, b, hashes in zip(starts[:-1], starts[1:], word_hashes(texts).each(), strict=True):
+    for a, b, hashes in zip(starts[:-1], starts[1:], word_hashes(texts, as_written=True).each(), strict=True):
         yield data[a:b - 1], hashes
 
 
@@ -123,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
             yield pa.RecordBatch.from_arrays([batch["_key"], batch["_label"], pa.array([f[0] for f in found], pa.list_(pa.int32())),
                                               pa.array([f[1] for f in found], pa.list_(pa.float32()))], ["key", "label", "slots", "shares"])
 
-    table = rows.mapInArrow(featured, "key long, label double, slots array<int>, shares array<float>").toArrow().sort_by("key")
+    kind = rows.schema["_key"].dataType.simpleString()
+    table = rows.mapInArrow(featured, f"key {kind}, label double, slots array<int>, shares array<float>").toArrow().sort_by("key")
     return fit([(y.as_py(), s.values.to_numpy(), v.values.to_numpy()) for y, s, v in zip(table["label"], table["slots"], table["shares"], strict=True) if len(s)]) if len(table) else None
 
 

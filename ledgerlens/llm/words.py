@@ -1,7 +1,7 @@
 """Words of whole texts as 64-bit hashes, computed over byte buffers with numpy.
 
 A word is a longest run of bytes other than space and 0x09-0x0D; A-Z count as
-a-z. Equal words have equal hashes in every task and run. All functions take
+a-z unless asked otherwise. Equal words have equal hashes in every task and run. All functions take
 the texts of one Arrow batch and work through them in windows of a quarter
 megabyte, so memory follows the number of words, not a multiple of the text.
 """
@@ -61,12 +61,13 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
-def word_hashes(texts: pa.Array) -> Words:
-    """Hash every word of every text."""
+def word_hashes(texts: pa.Array, as_written: bool = False) -> Words:
+    """Hash every word of every text, A-Z as a-z or ``as_written``."""
     data, starts = buffer_of(texts)
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
-    table = mix(lower.astype(np.uint64) + np.uint64(BASE))
+    letters = np.arange(256, dtype=np.uint8)
+    if not as_written:
+        letters[65:91] += 32
+    table = mix(letters.astype(np.uint64) + np.uint64(BASE))
     power, inverse = powers(BASE, WINDOW), powers(INVERSE, WINDOW)
     hashes, begins, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(data):

@@ -68,6 +68,19 @@ def test_similar_documents_are_grouped_exactly(docs, monkeypatch, crowd):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_links_grow_with_a_group_of_near_copies_not_with_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 20)
+    base, count = list(range(1000)), {}
+    for n in (100, 200):
+        sets = spark.createDataFrame([(1, k, [*base[:k], 2000 + k, *base[k + 1:]]) for k in range(n)], "group long, class long, members array<long>")
+        links = [(r.a, r.b) for r in jaccard.multiplied(sets, 80).collect()]
+        reached, count[n] = {0}, len(links)
+        for _ in range(n):
+            reached |= {x for pair in links if reached & set(pair) for x in pair}
+        assert reached == set(range(n))
+    assert count[200] < 2.5 * count[100] and count[200] < 300
+
+
 def test_secrets_have_their_places(spark):
     # Made-up credentials for this test.
     key, mixed = "AKIA" + "Q7" * 8, "aB3" * 9
@@ -88,6 +101,19 @@ def test_quality_counts(docs):
     assert verdicts[0].kept and not verdicts[16].kept and verdicts[16].n_words == 0 and verdicts[22].n_words == 30_000
 
 
+def test_quality_counts_equal_plain_ones(spark, docs):
+    odd = ["A b c d e f g h i a b c d e f g h i", "a b c d e f g h " * 3, "Same line\nsame line\nSame line\n\n\n", "<a|b> & $1 *#%", "ü\x0bü\tü " * 9]
+    texts = texts_of(docs) | {1000 + i: t for i, t in enumerate(odd)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").select("doc_id", quality.quality(F.col("text"), None).alias("q"))
+    for i, q in rows.collect():
+        text, words = texts[i] or "", words_of(texts[i])
+        windows = collections.Counter(tuple(words[k:k + 8]) for k in range(len(words) - 7))
+        repeated = {k + j for k in range(len(words) - 7) if windows[tuple(words[k:k + 8])] > 1 for j in range(8)}
+        lines = [line for line in text.split("\n") if words_of(line)]
+        assert tuple(q)[:6] == (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated),
+                                len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     rows = [(i, prose(i, 60, "abcdef" if i % 2 else "mnopqr")) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
@@ -106,6 +132,14 @@ def test_language_of_held_out_texts(spark):
     assert got[900].lang_pred == got[901].lang_pred == "und" and all(0 <= p.score <= 1 for p in got.values())
 
 
+def test_only_letters_have_a_language(spark):
+    model = language.train(spark.createDataFrame([(i, "one two", "xx") for i in range(9)], "doc_id long, text string, lang string"))
+    texts = ["½ ²", "Ⅷ 12", "½ one²", "寿司", None, "_ 7 !"]
+    got = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", language.predict_language(F.col("t"), model)["lang_pred"]).collect()
+    assert dict(got) == {0: "und", 1: "und", 2: "xx", 3: "xx", 4: "und", 5: "und"}
+    assert language.word_counts("Aa½bb aa²") == {"aa": 2, "bb": 1}
+
+
 def test_url_rules_and_terms(spark):
     cases = {"http://a.NET/x?y=http://b.org/fr/": ("a.net", "/x", "net/", "block"), "https://m.example.net/en/7#t": ("m.example.net", "/en/7", "example.net/en/", "allow"),
              "http://badexample.com/de/1": ("badexample.com", "/de/1", None, "allow"), "http://x.net?q": ("x.net", "", None, "allow"), "no url": ("", "", None, "allow"),
