@@ -107,11 +107,20 @@ def accounts_by_group(ledger: DataFrame) -> DataFrame:
             .select("ledger_id", "spend_group", "account").distinct())
 
 
+def first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``first`` row of each group in row order, as ``(upload_id, line_no)``.
+
+    Each upload's first line is found by plain numbers, which needs no sorting of the
+    rows; only these few are then compared as pairs.
+    """
+    return (rows.groupBy(*keys, "upload_id").agg(F.min("line_no").alias("line_no"))
+            .groupBy(*keys).agg(F.min(F.struct("upload_id", "line_no")).alias("first")))
+
+
 def distinct_accounts(ledger: DataFrame) -> DataFrame:
     """Distinct accounts per spending group in first-seen row order."""
-    firsts = (spending_rows(ledger).filter(F.col("account").isNotNull())
-              .groupBy("ledger_id", "spend_group", "account")
-              .agg(F.min(F.struct("upload_id", "line_no")).alias("first")))
+    firsts = first_rows(spending_rows(ledger).filter(F.col("account").isNotNull()),
+                        ["ledger_id", "spend_group", "account"])
     w = Window.partitionBy("ledger_id", "spend_group").orderBy("first")
     return firsts.select("ledger_id", "spend_group", "account",
                          F.col("first.upload_id").alias("first_upload_id"),

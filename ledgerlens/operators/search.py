@@ -4,10 +4,12 @@ A term is used trimmed and lower-cased, read as a Java regular expression and
 matched anywhere in the lower-cased raw description. An empty term matches
 every row; a null description never matches a non-empty term.
 
-The batch form runs every logged search. Each search is joined to its own
-ledger's spending rows of its own period only -- ledger and month, ledger and
-year, or ledger alone for all-time searches -- in a single equi-join. Invalid patterns are found on the JVM before
-matching and reported, never raised.
+The batch form answers every logged search. Users repeat each other's searches and
+ledgers repeat their descriptions, so every different pattern of a ledger is tried
+once on every different description of it. The hits are joined back by equality to
+spending summed by description, account and day, and each different question -- a
+ledger, pattern and period -- is answered once for all searches that asked it.
+Invalid patterns are found on the JVM before matching and reported, never raised.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import (matches_term, normalize_term, normalize_term_text,
                                        term_is_valid)
-from ledgerlens.operators.rankings import accounts_by_group
+from ledgerlens.operators.rankings import TOP_K, accounts_by_group, first_rows, rank_by_total
+from ledgerlens.operators.summary import MONEY
 from ledgerlens.operators.views import filter_period, spending_rows
 
 
@@ -31,9 +34,7 @@ def search_transactions(ledger: DataFrame, term: str, regex: bool = True) -> Dat
 
 def _rank_accounts(matches: DataFrame, keys: list[str]) -> DataFrame:
     """First matching row per account, and the accounts numbered in that order."""
-    firsts = (matches.filter(F.col("account").isNotNull())
-              .groupBy(*keys, "account")
-              .agg(F.min(F.struct("upload_id", "line_no")).alias("first")))
+    firsts = first_rows(matches.filter(F.col("account").isNotNull()), [*keys, "account"])
     w = Window.partitionBy(*keys).orderBy("first")
     return firsts.withColumn("first_seen_rank", F.row_number().over(w).cast("int"))
 
@@ -51,41 +52,59 @@ def search_accounts(ledger: DataFrame, term: str, year: int | None = None, month
             .select("ledger_id", "spend_group", "account", "first_seen_rank"))
 
 
+ALL_TIME = -1
+QUESTION = ["ledger_id", "pattern", "asked_year", "asked_month"]
+#: Descriptions of one ledger that a task matches; larger ledgers are split.
+DESCRIPTIONS = 20_000
+
+
 def prepared_searches(searches: DataFrame) -> DataFrame:
-    """Logged searches with the normalised term and whether it is a valid pattern."""
-    term = normalize_term(F.col("term"))
-    return (searches.select("search_id", "ledger_id", "year", "month", term.alias("pattern"))
+    """Logged searches with the normalised term and whether it is a valid pattern.
+
+    ``asked_year`` is ALL_TIME for searches without a year, ``asked_month`` 0 for a whole year.
+    """
+    return (searches.select("search_id", "ledger_id", normalize_term(F.col("term")).alias("pattern"),
+                            F.coalesce("year", F.lit(ALL_TIME)).alias("asked_year"),
+                            F.when(F.col("year").isNull(), 0).otherwise(F.coalesce("month", F.lit(0))).alias("asked_month"))
             .withColumn("invalid_term", ~term_is_valid(F.col("pattern"))))
 
 
-ALL_TIME = -1
+def matching_descriptions(spending: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``ledger_id``, ``pattern``, ``description`` for every match within a ledger.
+
+    A ledger's descriptions are dealt to as many parts as their number needs, and its
+    patterns go to each part, so a ledger with a large share of all rows is no single task.
+    """
+    texts = spending.select("ledger_id", "description").distinct()
+    parts = texts.groupBy("ledger_id").agg(F.ceil(F.count("*") / DESCRIPTIONS).cast("int").alias("parts"))
+    tried = patterns.join(parts, "ledger_id").select("ledger_id", "pattern", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = texts.join(parts, "ledger_id").select("ledger_id", "description", F.pmod(F.xxhash64("description"), "parts").cast("int").alias("part"))
+    return (tried.join(dealt, ["ledger_id", "part"]).filter(matches_term(F.col("description"), F.col("pattern")))
+            .select("ledger_id", "pattern", "description"))
 
 
 def search_matches(ledger: DataFrame, searches: DataFrame) -> DataFrame:
-    """(search, spending row) pairs: the search's ledger and period, term matched.
+    """Matching spending for each different question, summed by account, upload and day.
 
-    ``searches`` comes from ``prepared_searches``; invalid terms are skipped.
-    Each spending row is keyed three ways -- all time, its year, its month --
-    and each search by its own period, so one equi-join on (ledger, year,
-    month) pairs every search only with rows of its period.
+    ``searches`` comes from ``prepared_searches``; invalid terms are skipped. ``value``
+    is the sum and ``line_no`` the first line of the rows behind it.
     """
-    rows = spending_rows(ledger).select(
-        "ledger_id", "upload_id", "line_no", "txn_date", "account", "description", "value",
-        F.explode(F.array(
-            F.struct(F.lit(ALL_TIME).alias("k_year"), F.lit(ALL_TIME).alias("k_month")),
-            F.struct(F.year("txn_date").alias("k_year"), F.lit(0).alias("k_month")),
-            F.struct(F.year("txn_date").alias("k_year"), F.month("txn_date").alias("k_month")),
-        )).alias("k")).select("*", "k.k_year", "k.k_month").drop("k")
-    valid = searches.filter(~F.col("invalid_term")).select(
-        "search_id", "ledger_id", F.col("year").alias("s_year"),
-        F.col("month").alias("s_month"), "pattern",
-        F.coalesce(F.col("year"), F.lit(ALL_TIME)).alias("k_year"),
-        F.when(F.col("year").isNull(), F.lit(ALL_TIME))
-        .otherwise(F.coalesce(F.col("month"), F.lit(0))).alias("k_month"))
-    pairs = valid.join(rows, ["ledger_id", "k_year", "k_month"])
-    return (pairs.filter(matches_term(F.col("description"), F.col("pattern")))
-            .select("search_id", "ledger_id", "s_year", "s_month", "upload_id", "line_no",
-                    "txn_date", "account", "description", "value"))
+    questions = searches.filter(~F.col("invalid_term")).select(*QUESTION).distinct()
+    spending = spending_rows(ledger)
+    hits = matching_descriptions(spending, questions.select("ledger_id", "pattern").distinct())
+    rows = (spending.groupBy("ledger_id", "description", "account", "upload_id", "txn_date")
+            .agg(F.sum("value").cast(MONEY).alias("value"), F.min("line_no").alias("line_no")))
+    same = (rows["ledger_id"] == hits["ledger_id"]) & rows["description"].eqNullSafe(hits["description"])
+    found = (rows.join(hits, same).groupBy(hits["ledger_id"], "pattern", "account", "upload_id", "txn_date")
+             .agg(F.sum("value").cast(MONEY).alias("value"), F.min("line_no").alias("line_no")))
+    year, month = F.year("txn_date"), F.month("txn_date")
+    asked = (F.col("asked_year") == ALL_TIME) | ((F.col("asked_year") == year) & F.col("asked_month").isin(0, month))
+    return found.join(questions, ["ledger_id", "pattern"]).filter(asked)
+
+
+def for_every_search(answers: DataFrame, searches: DataFrame) -> DataFrame:
+    """The answers to each question, repeated for every search that asked it."""
+    return searches.select("search_id", *QUESTION).join(answers, QUESTION)
 
 
 def search_accounts_batch(ledger: DataFrame, searches: DataFrame) -> DataFrame:
@@ -95,13 +114,28 @@ def search_accounts_batch(ledger: DataFrame, searches: DataFrame) -> DataFrame:
     group, account and rank; a search without matches gives no rows.
     """
     prepared = prepared_searches(searches)
-    matches = search_matches(ledger, prepared)
-    ranked = _rank_accounts(matches, ["search_id", "ledger_id"])
-    found = (ranked.join(accounts_by_group(ledger), ["ledger_id", "account"])
-             .select("search_id", "ledger_id", "spend_group", "account", "first_seen_rank",
-                     F.lit(False).alias("invalid_term")))
+    ranked = _rank_accounts(search_matches(ledger, prepared), QUESTION)
+    answers = ranked.join(accounts_by_group(ledger), ["ledger_id", "account"])
+    found = for_every_search(answers, prepared).select("search_id", "ledger_id", "spend_group", "account", "first_seen_rank",
+                                                       F.lit(False).alias("invalid_term"))
     invalid = prepared.filter(F.col("invalid_term")).select(
         "search_id", "ledger_id", F.lit(None).cast("string").alias("spend_group"),
         F.lit(None).cast("string").alias("account"),
         F.lit(None).cast("int").alias("first_seen_rank"), F.lit(True).alias("invalid_term"))
     return found.unionByName(invalid)
+
+
+def search_top_accounts(ledger: DataFrame, searches: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k accounts on which each search that names a period matched most spending.
+
+    Accounts are ranked by the sum of their matching rows and listed under every
+    spending group in which the name has rows in the period, matching or not.
+    """
+    prepared = prepared_searches(searches.filter(F.col("year").isNotNull()))
+    totals = (search_matches(ledger, prepared).filter(F.col("account").isNotNull())
+              .groupBy(*QUESTION, "account").agg(F.sum("value").cast(MONEY).alias("total")))
+    top = rank_by_total(totals, QUESTION).filter(F.col("rank") <= k)
+    months = (spending_rows(ledger).select("ledger_id", F.year("txn_date").alias("asked_year"), F.month("txn_date").alias("m"), "account", "spend_group").distinct())
+    groups = months.withColumn("asked_month", F.explode(F.array("m", F.lit(0)))).drop("m").distinct()
+    answers = top.join(groups, ["ledger_id", "asked_year", "asked_month", "account"])
+    return for_every_search(answers, prepared).select("search_id", "ledger_id", "spend_group", "account", "rank", "total")

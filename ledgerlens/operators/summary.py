@@ -15,6 +15,8 @@ row per ledger-month per task, however large a ledger is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,18 +54,24 @@ def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 
 
-def monthly_summary(ledger: DataFrame) -> DataFrame:
-    """Sums and row counts per ledger, year and month for each measure."""
+def monthly_summary(ledger: DataFrame, keys: Sequence[str] = ("ledger_id",)) -> DataFrame:
+    """Sums and row counts per ledger -- or other ``keys`` -- year and month for each measure."""
     sums = [F.coalesce(F.sum(F.when(measure_condition(m), measure_value(m))),
                        zero_money()).cast(MONEY).alias(m) for m in MEASURES]
     counts = [F.count_if(measure_condition(m)).alias(f"{m}_rows") for m in MEASURES]
     other = F.count_if(F.col("category").isNull()
                        | ~F.col("category").isin(*KNOWN_CATEGORIES)).alias("other_rows")
     return (ledger
-            .groupBy("ledger_id", F.year("txn_date").alias("year"),
-                     F.month("txn_date").alias("month"))
+            .groupBy(*keys, F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
             .agg(*sums, *counts, other)
-            .select(*SUMMARY_COLUMNS))
+            .select(*[k for k in keys if k != "ledger_id"], *SUMMARY_COLUMNS))
+
+
+def add_up_months(months: DataFrame) -> DataFrame:
+    """The monthly summary from those of its parts, such as single uploads."""
+    return (months.groupBy("ledger_id", "year", "month")
+            .agg(*[F.sum(m).cast(MONEY).alias(m) for m in MEASURES],
+                 *[F.sum(c).alias(c) for c in SUMMARY_COLUMNS if c.endswith("_rows")]))
 
 
 def period_totals(summary: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (breakdowns, cleaning, insights, merchants, overview, periods,
-                                  rankings, ratios, report, search, summary, transactions,
-                                  trends, views)
+from ledgerlens.operators import (breakdowns, changes, cleaning, closings, corrections, currencies, insights,
+                                  merchants, overview, periods, rankings, ratios, report, search,
+                                  summary, transactions, trends, views)
 from ledgerlens.sources.tables import LedgerTables
 
 #: Session setting with the path of a written clean ledger table.
@@ -81,6 +81,16 @@ def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.upload_validation(t.lines(), t.uploads())
 
 
+def upload_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return corrections.upload_corrections(t.lines(), t.uploads())
+
+
+def closed_ledger_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return closings.closed_ledger_activity(ledger(spark, folder), t.households(), t.closing_notices())
+
+
 # ---- views and filters -----------------------------------------------------
 
 def spending_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +168,10 @@ def cash_overview(spark: SparkSession, folder: str) -> DataFrame:
     return overview.cash_overview(_periods(spark, folder))
 
 
+def household_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return currencies.household_currency_totals(_periods(spark, folder), _tables(spark, folder).households())
+
+
 def balance_composition(spark: SparkSession, folder: str) -> DataFrame:
     return overview.balance_composition(ledger(spark, folder))
 
@@ -208,6 +222,10 @@ def period_account_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.period_account_ranking(ledger(spark, folder))
 
 
+def spending_change_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.spending_change_by_account(ledger(spark, folder))
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.top_categories(ledger(spark, folder))
 
@@ -255,8 +273,11 @@ def search_accounts_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_breakdown_batch(spark: SparkSession, folder: str) -> DataFrame:
-    prepared = search.prepared_searches(_tables(spark, folder).searches())
-    return breakdowns.search_breakdown(search.search_matches(ledger(spark, folder), prepared))
+    return breakdowns.search_breakdown(ledger(spark, folder), _tables(spark, folder).searches())
+
+
+def search_top_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_top_accounts(ledger(spark, folder), _tables(spark, folder).searches())
 
 
 # ---- breakdowns -------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the queries, used to test them.
 
 Each query's SQL lives in ``ledgerlens/operators/sql/<name>.sql`` and reads
-the raw tables (``ledger_lines``, ``ledger_uploads``, ``search_terms``)
+the raw tables (``ledger_lines``, ``ledger_uploads``, ``households``, ...)
 registered as views under their names, or the results of other SQL files it
 depends on. ``reference_sql(name)`` returns one self-contained statement with
 the dependencies prepended as common table expressions.
@@ -13,7 +13,8 @@ from importlib import resources
 
 # name -> names of the SQL results it reads (besides the raw tables).
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
-    "current_lines": (),
+    "parsed_lines": (),
+    "current_lines": ("parsed_lines",),
     "clean_ledger": ("current_lines",),
     "rejected_lines": ("current_lines",),
     "upload_validation": (),
@@ -65,10 +66,14 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "overspending": ("monthly_summary",),
     "expense_concentration": ("spending_rows",),
     "annual_trends": ("year_totals",),
+    "upload_corrections": ("parsed_lines",),
+    "closed_ledger_activity": ("clean_ledger",),
+    "spending_change_by_account": ("spending_rows",),
+    "household_currency_totals": ("income_overview", "expense_overview", "debt_overview", "cash_overview"),
     "period_overview": ("income_overview", "expense_overview", "debt_overview", "cash_overview", "income_to_expense_ratio", "cash_to_debt_ratio", "debt_to_income_ratio", "comparison_basis"),
 }
 # Building blocks that are not queries of their own.
-INTERNAL = ("current_lines", "year_totals", "period_spine", "spending_rows", "filled_rows")
+INTERNAL = ("parsed_lines", "current_lines", "year_totals", "period_spine", "spending_rows", "filled_rows")
 
 
 def sql_text(name: str) -> str:

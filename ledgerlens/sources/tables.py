@@ -5,7 +5,8 @@ A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
 * ``ledger_uploads`` -- one row per uploaded CSV export;
 * ``ledger_lines``   -- one row per CSV data line, fields still raw text;
 * ``households``     -- one row per ledger;
-* ``search_terms``   -- one row per logged merchant search.
+* ``search_terms``   -- one row per logged merchant search;
+* ``closing_notices`` -- one row per notice that a ledger closes.
 """
 
 from __future__ import annotations
@@ -45,5 +46,8 @@ class LedgerTables:
     def households(self) -> DataFrame:
         return read_table(self.spark, self.folder, "households")
 
+    def closing_notices(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "closing_notices")
+
     def searches(self) -> DataFrame:
         return read_table(self.spark, self.folder, "search_terms").select(*SEARCH_COLUMNS)

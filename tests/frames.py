@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-LEDGER_TABLES = ("ledger_lines", "ledger_uploads", "search_terms", "households")
+LEDGER_TABLES = ("ledger_lines", "ledger_uploads", "search_terms", "households", "closing_notices")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

@@ -57,4 +57,9 @@ KEYS = {
     "overspending": ["ledger_id"],
     "expense_concentration": ["ledger_id", "year", "month"],
     "annual_trends": ["ledger_id", "year"],
+    "upload_corrections": ["upload_id", "year", "month"],
+    "closed_ledger_activity": ["upload_id", "line_no"],
+    "spending_change_by_account": ["ledger_id", "year", "account"],
+    "household_currency_totals": ["currency", "measure", "year", "month"],
+    "search_top_accounts": ["search_id", "spend_group", "account"],
 }

@@ -215,4 +215,23 @@ SCHEMAS = {
         "ledger_id bigint, year int, month int, total_text string, average_text string, "
         "change_text string, pct_text string"
     ),
+    "upload_corrections": (
+        "upload_id bigint, replaced_upload_id bigint, ledger_id bigint, year int, month int, "
+        "removed bigint, added bigint, income_change decimal(28,2), spending_change decimal(28,2)"
+    ),
+    "closed_ledger_activity": (
+        "upload_id bigint, line_no bigint, ledger_id bigint, txn_date date, closed_on date, "
+        "after_household_close boolean, category string, account string, amount decimal(18,2)"
+    ),
+    "spending_change_by_account": (
+        "ledger_id bigint, year int, account string, spending decimal(28,2), "
+        "prev_spending decimal(28,2), change decimal(28,2), change_rank int"
+    ),
+    "household_currency_totals": (
+        "currency string, measure string, year int, month int, ledgers bigint, total decimal(28,2), "
+        "compared_ledgers bigint, prev_total decimal(28,2), change decimal(28,2), change_pct double"
+    ),
+    "search_top_accounts": (
+        "search_id bigint, ledger_id bigint, spend_group string, account string, rank int, total decimal(28,2)"
+    ),
 }

@@ -14,6 +14,7 @@ import pytest
 
 from conftest import data_dir
 from ledgerlens.functions.parsing import WHITESPACE
+from ledgerlens.operators import search
 from ledgerlens.plans import queries as Q
 
 SPENDING = {"EXPENSES": "general", "PAYMENTS": "payments", "UTILITIES": "utilities_insurance",
@@ -114,6 +115,36 @@ def test_search_breakdown_batch(spark, folder, spending, searches):
             assert got[key][1] == pytest.approx(avg)
 
 
+def test_search_top_accounts(spark, folder, spending, searches):
+    expected = set()
+    named = spending[spending.account.notna()]
+    for s in searches.itertuples():
+        if pd.isna(s.year) or _compile(s.pattern) is None:
+            continue
+        rows = _matching(spending, s)
+        totals = rows[rows.account.notna()].groupby("account").value.sum()
+        period = named[(named.ledger_id == s.ledger_id) & (named.year == s.year) & ((named.month == s.month) | (s.month == 0))]
+        for rank, (account, total) in enumerate(sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:5], 1):
+            for group in set(period[period.account == account].spend_group):
+                expected.add((s.search_id, s.ledger_id, group, account, rank, total))
+    got = [tuple(r) for r in Q.search_top_accounts(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_an_empty_search_finds_the_top_accounts_of_the_period(spark, folder):
+    top = Q.top_accounts_by_group(spark, folder)
+    periods = top.select("ledger_id", "year", "month").distinct().selectExpr(
+        "xxhash64(ledger_id, year, month) search_id", "ledger_id", "' ' term", "year", "month")
+    got = search.search_top_accounts(Q.ledger(spark, folder), periods).join(periods.select("search_id", "year", "month"), "search_id")
+    assert sorted(got.select(*top.columns).collect()) == sorted(top.collect())
+
+
+def test_a_large_ledger_is_matched_in_parts(spark, folder, monkeypatch):
+    whole = sorted(Q.search_top_accounts(spark, folder).collect())
+    monkeypatch.setattr(search, "DESCRIPTIONS", 3)
+    assert sorted(Q.search_top_accounts(spark, folder).collect()) == whole
+
+
 def _money(value):
     rounded = Decimal(str(value)).quantize(Decimal("1"), rounding=ROUND_HALF_EVEN)
     return f"${int(rounded):,}"

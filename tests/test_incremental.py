@@ -1,4 +1,4 @@
-"""The ledger store, the streaming ingestion and the CSV reader.
+"""The tables of applied uploads, the streaming ingestion and the CSV reader.
 
 Inputs are small made-up uploads built here; every result is compared with
 the batch cleaning of the same tables, which is the definition they follow.
@@ -12,9 +12,9 @@ import pytest
 
 from golden import GOLDEN_LINES, HEADER, LINE_SCHEMA, UPLOAD_SCHEMA, line_rows
 from ledgerlens.operators import cleaning, summary
-from ledgerlens.plans.ledger_store import LedgerStore
+from ledgerlens.plans import upload_tables
 from ledgerlens.sources.csv_ledger import read_ledger_csv
-from ledgerlens.streaming.ingest import ingested_ledger, monthly_totals, start_ingest
+from ledgerlens.streaming import ingest
 
 T0 = dt.datetime(2024, 1, 10)
 
@@ -51,52 +51,86 @@ def root():
     return tempfile.mkdtemp(prefix="store-")
 
 
-def test_store_batches_match_batch_cleaning(spark, root):
-    lines, uploads = _tables(spark)
-    store = LedgerStore(spark, f"{root}/store", buckets=4)
-    for ids in ([1, 4], [2, 5], [3]):
-        store.apply_uploads(uploads.filter(uploads.upload_id.isin(ids)), lines)
+def _uploads_in(uploads, *ids):
+    return uploads.filter(uploads.upload_id.isin(*ids))
+
+
+def _expect(spark, root, lines, uploads):
     expected = cleaning.clean_ledger(lines, uploads)
-    assert _rows(store.clean_ledger(), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
+    assert _rows(upload_tables.clean_ledger(spark, root), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
     cols = summary.SUMMARY_COLUMNS
-    assert _rows(store.monthly_summary(), cols) == _rows(summary.monthly_summary(expected), cols)
-    # Applying a batch again, or an older upload, changes nothing.
-    assert store.apply_uploads(uploads.filter(uploads.upload_id == 3), lines) == 1
-    assert store.apply_uploads(uploads.filter(uploads.upload_id == 2), lines) == 0
-    assert _rows(store.clean_ledger(), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
-    assert _rows(store.rejected_lines(), ["upload_id", "line_no"]) == _rows(
+    assert _rows(upload_tables.monthly_totals(spark, root), cols) == _rows(summary.monthly_summary(expected), cols)
+    assert _rows(upload_tables.rejected_lines(spark, root), ["upload_id", "line_no"]) == _rows(
         cleaning.rejected_lines(lines, uploads), ["upload_id", "line_no"])
 
 
-def test_stream_with_restart_matches_batch_cleaning(spark, root):
+def test_uploads_applied_in_batches_match_batch_cleaning(spark, root):
     lines, uploads = _tables(spark)
-    source, checkpoint = f"{root}/source", f"{root}/checkpoint"
-    store = LedgerStore(spark, f"{root}/store", buckets=4)
-    ordered = lines.orderBy("received_at", "upload_id", "line_no").collect()
-    chunks = [ordered[i:i + 15] for i in range(0, len(ordered), 15)]
-    half = len(chunks) // 2
-    for part in (chunks[:half], chunks[half:]):
-        for chunk in part:
-            spark.createDataFrame(chunk, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        start_ingest(spark, source, lambda: uploads, store, checkpoint, files_per_batch=1).awaitTermination()
-    expected = cleaning.clean_ledger(lines, uploads)
-    assert _rows(ingested_ledger(store), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
+    for ids in ([1, 4], [3], [2, 5]):  # upload 2 is older than 3, the same file's current version
+        upload_tables.apply_uploads(spark, root, _uploads_in(uploads, *ids), lines)
+    _expect(spark, root, lines, uploads)
+    batches = {p for p, _, _ in os.walk(f"{root}/lines")}
+    upload_tables.apply_uploads(spark, root, _uploads_in(uploads, 3, 2), lines)
+    assert {p for p, _, _ in os.walk(f"{root}/lines")} == batches
+    _expect(spark, root, lines, uploads)
+
+
+def test_a_batch_that_stopped_half_way_is_applied_anew(spark, root, monkeypatch):
+    lines, uploads = _tables(spark)
+    upload_tables.apply_uploads(spark, root, _uploads_in(uploads, 1, 2, 4), lines)
+    with monkeypatch.context() as broken:
+        broken.setattr(upload_tables, "monthly_summary", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upload_tables.apply_uploads(spark, root, _uploads_in(uploads, 3, 5), lines)
+    _expect(spark, root, lines, _uploads_in(uploads, 1, 2, 4))
+    upload_tables.apply_uploads(spark, root, _uploads_in(uploads, 3, 5), lines)
+    _expect(spark, root, lines, uploads)
+
+
+def _stream(spark, root):
+    ingest.start_ingest(spark, f"{root}/source", f"{root}/lines", f"{root}/c1", files_per_batch=1).awaitTermination()
+    ingest.start_monthly_totals(spark, f"{root}/lines", f"{root}/totals", f"{root}/c2").awaitTermination()
+
+
+def _expect_streamed(spark, root, lines, uploads):
+    expected = cleaning.clean_ledger(lines.join(uploads.select("upload_id"), "upload_id", "left_semi"), uploads)
+    assert _rows(ingest.ingested_ledger(spark, f"{root}/lines", uploads), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
     cols = ["ledger_id", "year", "month", "income", "spending", "income_rows", "spending_rows"]
-    assert _rows(monthly_totals(store), cols) == _rows(
-        summary.monthly_summary(expected).select(*cols), cols)
+    assert _rows(ingest.monthly_totals(spark, f"{root}/totals", uploads), cols) == _rows(summary.monthly_summary(expected), cols)
+
+
+def test_stream_goes_on_after_a_failed_batch(spark, root):
+    lines, uploads = _tables(spark)
+    ordered = lines.orderBy("received_at", "upload_id", "line_no").collect()
+    chunks = [spark.createDataFrame(ordered[i:i + 15], LINE_SCHEMA).coalesce(1) for i in range(0, len(ordered), 15)]
+    for chunk in chunks[:2]:
+        chunk.write.mode("append").parquet(f"{root}/source")
+    _stream(spark, root)
+    chunks[2].write.parquet(f"{root}/next")
+    arriving = next(os.path.join(root, "next", f) for f in os.listdir(f"{root}/next") if f.startswith("part"))
+    with open(f"{root}/source/late.parquet", "wb") as f:  # a made-up file that arrived broken
+        f.write(b"PAR1 broken")
+    with pytest.raises(Exception, match="STREAM_FAILED|late.parquet"):
+        _stream(spark, root)
+    with open(f"{root}/source/late.parquet", "wb") as f, open(arriving, "rb") as good:
+        f.write(good.read())
+    for chunk in [*chunks[3:], chunks[0]]:  # the first lines are delivered again
+        chunk.write.mode("append").parquet(f"{root}/source")
+    _stream(spark, root)
+    _expect_streamed(spark, root, lines, uploads)
+    assert _rows(ingest.ingested_rejects(spark, f"{root}/lines", uploads), ["upload_id", "line_no"]) == _rows(
+        cleaning.rejected_lines(lines, uploads), ["upload_id", "line_no"])
 
 
-def test_stream_keeps_lines_until_their_upload_is_known(spark, root):
+def test_streamed_lines_count_once_their_upload_is_known(spark, root):
     lines, uploads = _tables(spark)
-    store, source = LedgerStore(spark, f"{root}/store", buckets=4), f"{root}/source"
-    # The lines come at once; one upload is registered late, and then a newer one without lines.
+    lines.write.parquet(f"{root}/source")
+    _stream(spark, root)
+    # One upload is registered late, and then a newer one without lines.
     empty = spark.createDataFrame([(9, 7, "2023.csv", T0 + dt.timedelta(days=90), HEADER, 0)], UPLOAD_SCHEMA)
-    for known in (uploads.filter("upload_id != 2 and upload_id != 3"), uploads, uploads.union(empty)):
-        lines.limit(1 if store._exists(source) else 1000).write.mode("append").parquet(source)
-        start_ingest(spark, source, lambda known=known: known, store, f"{root}/checkpoint").awaitTermination()
-        expected = cleaning.clean_ledger(lines.join(known.select("upload_id"), "upload_id", "left_semi"), known)
-        assert _rows(ingested_ledger(store), LEDGER_COLS) == _rows(expected, LEDGER_COLS)
-    assert ingested_ledger(store).filter("ledger_id = 7").count() == 0
+    for known in (_uploads_in(uploads, 1, 4, 5), uploads, uploads.union(empty)):
+        _expect_streamed(spark, root, lines, known)
+    assert ingest.ingested_ledger(spark, f"{root}/lines", uploads.union(empty)).filter("ledger_id = 7").count() == 0
 
 
 def test_csv_reader_keeps_fields_past_the_sixth(spark, root):
@@ -132,23 +166,3 @@ def test_csv_reader_maps_fields_by_header(spark, root):
     assert (b.description_raw, b.memo_raw, b.category_raw) == ("", "two\nlines", "INCOME")
     c = got[(12, 1)]
     assert (c.account_raw, c.description_raw, c.amount_raw) == ("Card", None, "-10.00")
-
-
-def test_uncommitted_version_is_invisible(spark, root):
-    from pyspark.sql import functions as F
-
-    lines, uploads = _tables(spark)
-    store = LedgerStore(spark, f"{root}/store", buckets=4)
-    store.apply_uploads(uploads.filter(uploads.upload_id.isin(1, 4)), lines)
-    before = _rows(store.clean_ledger(), LEDGER_COLS)
-    # A merge that wrote a new bucket version but stopped before committing it.
-    bucket, version = max(store.current_versions().items())
-    stray = (store.table().filter(F.col("bucket") == bucket)
-             .withColumn("amount", F.col("amount") * 2)
-             .withColumn("version", F.lit(version + 1)))
-    stray.write.mode("append").partitionBy("bucket", "version").parquet(store.data_path)
-    assert _rows(store.clean_ledger(), LEDGER_COLS) == before
-    # The next merge commits a newer version and stays correct.
-    store.apply_uploads(uploads.filter(uploads.upload_id.isin(2, 3, 5)), lines)
-    expected = cleaning.clean_ledger(lines, uploads)
-    assert _rows(store.clean_ledger(), LEDGER_COLS) == _rows(expected, LEDGER_COLS)

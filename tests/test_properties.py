@@ -1,12 +1,16 @@
 """Laws that hold whatever the data: rollups add up and ledgers are independent."""
 
+import datetime as dt
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from ledgerlens.operators import breakdowns, rankings, summary
+from golden import GOLDEN_LINES, HEADER, LINE_SCHEMA, UPLOAD_SCHEMA, line_rows
+from ledgerlens.operators import (breakdowns, changes, closings, corrections, currencies, overview, periods,
+                                  rankings, summary)
 from ledgerlens.plans import queries as Q
 
 
@@ -58,3 +62,54 @@ def test_adding_ledgers_leaves_others_unchanged(ledger):
     alone = summary.monthly_summary(ledger.filter(F.col("ledger_id").isin(some)))
     together = summary.monthly_summary(ledger).filter(F.col("ledger_id").isin(some))
     assert sorted(alone.collect()) == sorted(together.collect())
+
+
+def _corrections(spark, *versions):
+    """Corrections of one file whose versions have these lines, in that order."""
+    lines = [row for k, version in enumerate(versions, 1) for row in line_rows(version, upload_id=k)]
+    uploads = [(k, 0, "a.csv", dt.datetime(2024, 1, k), HEADER, 0) for k in range(1, len(versions) + 1)]
+    rows = corrections.upload_corrections(spark.createDataFrame([*lines, *lines[:1]], LINE_SCHEMA), spark.createDataFrame(uploads, UPLOAD_SCHEMA))
+    return sorted(tuple(r) for r in rows.collect())
+
+
+def test_corrections_count_repeats_and_ignore_order(spark):
+    coffee, rent, pay = (("2024-02-05", "EXPENSES", "Dining", None, "-4.00", None), ("2024-02-01", "PAYMENTS", "Rent", "x", "-900", None),
+                         ("2024-03-01", "INCOME", "Salary", "x", "2,000.00", None))
+    assert _corrections(spark, [coffee] * 3 + [rent], [rent, coffee]) == [(2, 1, 0, 2024, 2, 2, 0, Decimal(0), Decimal(-8))]
+    assert _corrections(spark, [coffee, rent, pay], [pay, rent, coffee]) == []
+    dearer = (*rent[:4], "-950", None)
+    assert _corrections(spark, [rent], [dearer, pay], []) == [
+        (2, 1, 0, 2024, 2, 1, 1, Decimal(0), Decimal(50)), (2, 1, 0, 2024, 3, 0, 1, Decimal(2000), Decimal(0)),
+        (3, 2, 0, 2024, 2, 1, 0, Decimal(0), Decimal(-950)), (3, 2, 0, 2024, 3, 1, 0, Decimal(-2000), Decimal(0))]
+    assert _corrections(spark, GOLDEN_LINES) == []
+
+
+def test_a_later_closing_notice_changes_nothing(spark, ledger):
+    folder = data_dir("sf0.001")
+    t = Q._tables(spark, folder)
+    before = sorted(Q.closed_ledger_activity(spark, folder).collect())
+    later = t.closing_notices().withColumn("closed_on", F.col("closed_on") + 1)
+    after = closings.closed_ledger_activity(ledger, t.households(), t.closing_notices().union(later))
+    assert before and sorted(after.collect()) == before
+
+
+def test_account_changes_add_up_to_the_change_in_spending(ledger):
+    frame = periods.period_frame(periods.year_facts(summary.monthly_summary(ledger)))
+    expected = {(r.ledger_id, r.year): r.change for r in overview.expense_overview(frame).filter("month = 0 and change is not null").collect()}
+    got = changes.spending_change_by_account(ledger).groupBy("ledger_id", "year").agg(F.sum("change").alias("change")).collect()
+    assert expected and {(r.ledger_id, r.year): r.change for r in got} == expected
+
+
+def test_currencies_add_up_and_ignore_case(spark, ledger):
+    households = Q._tables(spark, data_dir("sf0.001")).households()
+    frame = periods.period_frame(periods.year_facts(summary.monthly_summary(ledger)))
+    rows = currencies.household_currency_totals(frame, households).collect()
+    same = currencies.household_currency_totals(frame, households.withColumn("currency", F.concat(F.lit(" "), F.lower("currency")))).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, same)) and len({r.currency for r in rows}) > 1
+    income = defaultdict(lambda: [0, 0])
+    for r in rows:
+        if r.measure == "income":
+            income[r.year, r.month][0] += r.total
+            income[r.year, r.month][1] += r.ledgers
+    whole = overview.income_overview(frame).groupBy("year", "month").agg(F.sum("total").alias("total"), F.count("*").alias("n")).collect()
+    assert {(r.year, r.month): [r.total, r.n] for r in whole} == dict(income)
