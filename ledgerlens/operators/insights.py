@@ -5,7 +5,7 @@ and year-over-year trends. All start from monthly or yearly aggregates.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +21,8 @@ OVERSPENDING_YEARS = 4
 RANK_DECIMALS = 12
 
 
-CORRELATION_SCHEMA = ("ledger_id bigint, direction string, rank int, account_a string, "
-                      "account_b string, correlation double, months bigint")
-CORRELATION_COLUMNS = ["ledger_id", "direction", "rank", "account_a", "account_b",
-                       "correlation", "months"]
+# Accounts of one ledger that a task correlates with as many others.
+ACCOUNT_BLOCK = 500
 
 
 def category_correlation(ledger: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
@@ -32,53 +30,61 @@ def category_correlation(ledger: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
 
     Each EXPENSES account of a ledger has a monthly series over the months in
     which the ledger has such rows, 0 where the account has none; pairs with
-    a constant series are left out. Spark aggregates the rows to monthly
-    cells and shuffles them by ledger; each ledger's correlation matrix is
-    then one dense computation inside its task. A group holds months x
-    accounts cells -- bounded by the account vocabulary, never by the number
-    of transactions -- and no pair rows are shuffled: only the top and bottom
-    k pairs of each ledger leave the task.
+    a constant series are left out.
+
+    Spark sums the rows to monthly cells and folds each account's into one series.
+    A ledger's accounts are dealt to blocks, and every two blocks are one matrix
+    product in a task of their own, so no task holds all accounts of a large ledger.
+    Only the first and last k pairs of each product leave its task, and the best of
+    these are the ledger's.
     """
     decimals = RANK_DECIMALS
-    columns = CORRELATION_COLUMNS
 
     # Defined here so it travels to the Python workers by value.
-    def per_ledger(cells: pd.DataFrame) -> pd.DataFrame:
-        ledger_id = int(cells["ledger_id"].iloc[0])
-        matrix = cells.assign(x=cells["x"].astype(float)).pivot_table(
-            index=["year", "month"], columns="account", values="x", aggfunc="sum",
-            fill_value=0.0)
-        matrix = matrix.reindex(columns=sorted(matrix.columns))
-        values = matrix.to_numpy(dtype=float)
-        varying = values.max(axis=0) != values.min(axis=0)
-        names = np.array(matrix.columns, dtype=object)[varying]
-        if len(names) < 2:
-            return pd.DataFrame(columns=columns)
-        # corrcoef centres the series first, which keeps r accurate.
-        r_matrix = np.corrcoef(values[:, varying], rowvar=False)
-        first, second = np.triu_indices(len(names), 1)
-        r = np.clip(r_matrix[first, second], -1.0, 1.0)
-        a, b = names[first], names[second]
-        # Rank on r rounded to 12 decimals: pairs that correlate equally (often
-        # exactly +1 or -1) differ by a rounding error in the last bits, and
-        # must fall to the name order instead.
-        key = np.round(r, decimals)
-        a_text, b_text = a.astype(str), b.astype(str)
-        out = []
-        for direction, primary in (("positive", -key), ("negative", key)):
-            order = np.lexsort((b_text, a_text, primary))[:k]
-            out.append(pd.DataFrame({
-                "ledger_id": ledger_id, "direction": direction,
-                "rank": np.arange(1, len(order) + 1, dtype="int32"),
-                "account_a": a[order], "account_b": b[order], "correlation": r[order],
-                "months": values.shape[0]}))
-        return pd.concat(out, ignore_index=True)
-
+    def best_pairs(batch: pa.Table) -> pa.Table:
+        month, lengths = np.concatenate(batch["at"].to_numpy()), [len(x) for x in batch["at"].to_numpy()]
+        months = batch["months"][0].as_py()
+        series = np.zeros((len(batch), months))
+        series[np.repeat(np.arange(len(batch)), lengths), month] = np.concatenate(batch["x"].to_numpy())
+        series -= series.mean(axis=1, keepdims=True)  # centred first, which keeps r accurate
+        series /= np.sqrt((series ** 2).sum(axis=1, keepdims=True))
+        names, own = batch["account"].to_numpy().astype(str), batch["own"].to_numpy()
+        order = np.argsort(names)
+        names, own, series = names[order], own[order], series[order]
+        r = np.clip(series @ series.T, -1.0, 1.0)
+        a, b = np.nonzero(np.triu((own[:, None] != own) | (batch["i"][0] == batch["j"][0]), 1))
+        # Pairs that correlate equally (often exactly +1 or -1) differ in the last bits
+        # and must fall to the order of names instead.
+        rounded, chosen = np.round(r[a, b], decimals), set()
+        for key in (-rounded, rounded):
+            chosen.update(np.lexsort((b, a, key))[:k].tolist())
+        found = np.array(sorted(chosen), np.int64)
+        return pa.table({"ledger_id": pa.array(np.repeat(batch["ledger_id"][0].as_py(), len(found)), pa.int64()), "account_a": pa.array(names[a[found]], pa.string()),
+                         "account_b": pa.array(names[b[found]], pa.string()), "correlation": pa.array(r[a[found], b[found]], pa.float64()),
+                         "rounded": pa.array(rounded[found], pa.float64()), "months": pa.array(np.repeat(months, len(found)), pa.int64())})
+
+    ledger_w = Window.partitionBy("ledger_id")
     cells = (ledger.filter((F.col("category") == EXPENSES) & F.col("account").isNotNull())
-             .groupBy("ledger_id", F.year("txn_date").alias("year"),
-                      F.month("txn_date").alias("month"), "account")
+             .groupBy("ledger_id", F.trunc("txn_date", "month").alias("month"), "account")
              .agg(F.sum(-F.col("amount")).cast(CELL).alias("x")))
-    return cells.groupBy("ledger_id").applyInPandas(per_ledger, CORRELATION_SCHEMA)
+    at = F.dense_rank().over(ledger_w.orderBy("month")) - 1
+    series = (cells.withColumn("at", at).withColumn("months", F.max("at").over(ledger_w) + 1)
+              .groupBy("ledger_id", "account", "months")
+              .agg(F.collect_list("at").alias("at"), F.collect_list(F.col("x").cast("double")).alias("x"),
+                   F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
+              # A month without rows counts as 0, so a varying series has it or two amounts.
+              .filter((F.col("low") != F.col("high")) | ((F.col("n") < F.col("months")) & (F.col("low") != 0))))
+    blocks = F.ceil(F.count("*").over(ledger_w) / ACCOUNT_BLOCK).cast("int")
+    dealt = (series.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("account"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("ledger_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "account", "months", "at", "x"))
+    pairs = dealt.groupBy("ledger_id", "i", "j").applyInArrow(
+        best_pairs, "ledger_id long, account_a string, account_b string, correlation double, rounded double, months long")
+    placed = pairs.select("*", *[F.row_number().over(ledger_w.orderBy(order, "account_a", "account_b")).alias(direction)
+                                 for direction, order in (("positive", F.desc("rounded")), ("negative", F.asc("rounded")))])
+    ranks = F.explode(F.array(*[F.struct(F.lit(d).alias("direction"), F.col(d).cast("int").alias("rank")) for d in ("positive", "negative")]))
+    return (placed.select("*", ranks.alias("r")).filter(F.col("r.rank") <= k)
+            .select("ledger_id", "r.direction", "r.rank", "account_a", "account_b", "correlation", "months"))
 
 
 def overspending(summary: DataFrame, years: int = OVERSPENDING_YEARS) -> DataFrame:

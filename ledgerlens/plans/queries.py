@@ -172,6 +172,10 @@ def household_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
     return currencies.household_currency_totals(_periods(spark, folder), _tables(spark, folder).households())
 
 
+def household_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return currencies.household_comparison(ledger(spark, folder), _tables(spark, folder).households())
+
+
 def balance_composition(spark: SparkSession, folder: str) -> DataFrame:
     return overview.balance_composition(ledger(spark, folder))
 
@@ -202,10 +206,14 @@ def income_vs_expenses(spark: SparkSession, folder: str) -> DataFrame:
     return trends.income_vs_expenses(ledger(spark, folder))
 
 
-def income_vs_expenses_selected(spark: SparkSession, folder: str) -> DataFrame:
+def income_vs_expenses_selected(spark: SparkSession, folder: str, grain: str = "month") -> DataFrame:
     return trends.income_vs_expenses_selected(
         ledger(spark, folder), TREND_YEARS, TREND_INCOME_ACCOUNTS, TREND_PAYMENTS,
-        TREND_UTILITIES_INSURANCE, TREND_GENERAL)
+        TREND_UTILITIES_INSURANCE, TREND_GENERAL, grain)
+
+
+def income_vs_expenses_selected_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return income_vs_expenses_selected(spark, folder, "year")
 
 
 # ---- rankings and top lists -------------------------------------------------
@@ -294,6 +302,10 @@ def monthly_pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.monthly_pivot_wide(ledger(spark, folder), PIVOT_ACCOUNTS)
 
 
+def daily_pivot_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.daily_pivot_wide(ledger(spark, folder), PIVOT_ACCOUNTS)
+
+
 # ---- insights and reports ---------------------------------------------------
 
 def category_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,3 +330,7 @@ def period_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.format_report(overview.income_overview(_periods(spark, folder)))
+
+
+def summary_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    return report.summary_page_text(top_categories(spark, folder), top_transactions(spark, folder), _facts(spark, folder))

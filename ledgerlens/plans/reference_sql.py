@@ -69,6 +69,9 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "upload_corrections": ("parsed_lines",),
     "closed_ledger_activity": ("clean_ledger",),
     "spending_change_by_account": ("spending_rows",),
+    "household_comparison": ("spending_rows",),
+    "daily_pivot_wide": ("spending_rows",),
+    "income_vs_expenses_selected_by_year": ("clean_ledger",),
     "household_currency_totals": ("income_overview", "expense_overview", "debt_overview", "cash_overview"),
     "period_overview": ("income_overview", "expense_overview", "debt_overview", "cash_overview", "income_to_expense_ratio", "cash_to_debt_ratio", "debt_to_income_ratio", "comparison_basis"),
 }

@@ -62,4 +62,9 @@ KEYS = {
     "spending_change_by_account": ["ledger_id", "year", "account"],
     "household_currency_totals": ["currency", "measure", "year", "month"],
     "search_top_accounts": ["search_id", "spend_group", "account"],
+    "household_comparison": ["ledger_id", "year", "account"],
+    "daily_pivot_wide": ["ledger_id", "day"],
+    "income_vs_expenses_selected_by_year": ["ledger_id", "period_start"],
+    "summary_page_text": ["ledger_id", "year", "month", "section", "rank"],
+    "budget_overruns": ["ledger_id", "year", "month", "account"],
 }

@@ -234,4 +234,16 @@ SCHEMAS = {
     "search_top_accounts": (
         "search_id bigint, ledger_id bigint, spend_group string, account string, rank int, total decimal(28,2)"
     ),
+    "household_comparison": (
+        "ledger_id bigint, year int, account string, currency string, monthly_spending decimal(28,2), "
+        "households bigint, median_spending double, lower_share double"
+    ),
+    "daily_pivot_wide": (
+        "ledger_id bigint, day date, groceries decimal(28,2), dining decimal(28,2), "
+        "shopping decimal(28,2), mortgage decimal(28,2)"
+    ),
+    "summary_page_text": (
+        "ledger_id bigint, year int, month int, section string, rank int, text string, "
+        "amount_text string, detail string, memo string"
+    ),
 }

@@ -167,3 +167,24 @@ def test_format_report(spark, folder):
             pct = (Decimal(src.change) * 100 / Decimal(src.prev_total)).quantize(
                 Decimal("0.01"), rounding=ROUND_HALF_EVEN)
             assert r.pct_text == f"{'+' if pct >= 0 else '-'}{abs(pct):.2f}%"
+
+
+def _plain(value, places, pattern="{:,}"):
+    return pattern.format(Decimal(value).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_EVEN) + 0)
+
+
+def test_summary_page_text(spark, folder):
+    expected = {}
+    for r in Q.top_categories(spark, folder).collect():
+        share = "N/A" if r.share_pct is None else f"{r.share_pct + 0.0:.1f}%"
+        expected[r.ledger_id, r.year, r.month, "account", r.rank] = (f"{r.account}<br>{share}", f"${r.total:,.2f}", None, None)
+    for r in Q.top_transactions(spark, folder).collect():
+        expected[r.ledger_id, r.year, r.month, "transaction", r.rank] = (r.txn_date.strftime("%b %d, %Y"), f"${_plain(r.value, 0)}", r.description, r.memo)
+    for r in Q.available_years(spark, folder).collect():
+        for rank in (1, 2):
+            expected[r.ledger_id, r.year, 0, "ratio", rank] = ("N/A", None, None, None)
+    for rank, query in ((1, Q.annual_income_expense_ratio), (2, Q.annual_cash_debt_ratio)):
+        for r in query(spark, folder).collect():
+            text = "\u221e" if r.zero_denominator else _plain(r.numerator / r.denominator, 2, "{}")
+            expected[r.ledger_id, r.year, 0, "ratio", rank] = (text, None, None, None)
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in Q.summary_page_text(spark, folder).collect()} == expected

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import data_dir
-from ledgerlens.operators import cleaning, views
+from ledgerlens.operators import cleaning, insights, views
 from ledgerlens.plans import queries as Q
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -24,15 +24,15 @@ def test_no_python_or_cross_products(spark, name):
 
 
 def test_python_only_on_aggregated_cells(spark):
-    """The one Python step (per-ledger correlation matrix) reads aggregated cells."""
+    """The one Python step (correlation matrices) reads aggregated cells."""
     folder = data_dir("sf0.001")
     for name in NAMES:
         plan = plan_text(getattr(Q, name)(spark, folder))
         if name == "category_correlation":
-            below = plan.split("FlatMapGroupsInPandas", 1)[1]
+            below = plan.split("FlatMapGroupsInArrow", 1)[1]
             assert "HashAggregate" in below
         else:
-            assert "FlatMapGroupsInPandas" not in plan, name
+            assert "FlatMapGroupsInArrow" not in plan, name
 
 
 def test_period_filter_reaches_parquet_scan(spark, tmp_path):
@@ -54,3 +54,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == again
+
+
+def test_correlations_do_not_depend_on_the_block_size(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    whole = Q.category_correlation(spark, folder).orderBy("ledger_id", "direction", "rank").collect()
+    monkeypatch.setattr(insights, "ACCOUNT_BLOCK", 3)
+    parts = Q.category_correlation(spark, folder).orderBy("ledger_id", "direction", "rank").collect()
+    assert [r[:5] + r[6:] for r in parts] == [r[:5] + r[6:] for r in whole]
+    assert [r.correlation for r in parts] == pytest.approx([r.correlation for r in whole])
