@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import parse_amount, parse_ledger_date
+from ledgerlens.operators.views import YEAR_PARTITION
 
 LINE_KEY = ["upload_id", "line_no"]
 
@@ -117,11 +118,17 @@ def clean_ledger(lines: DataFrame, uploads: DataFrame,
     return to_clean(current_lines(lines, uploads, strip_currency))
 
 
-def for_storage(clean: DataFrame) -> DataFrame:
-    """The clean ledger laid out for writing: rows sorted by ledger and date
-    within each file, so Parquet statistics let ledger and period filters skip
-    row groups. A sort within partitions, no shuffle."""
-    return clean.sortWithinPartitions("ledger_id", "txn_date")
+def write_ledger(clean: DataFrame, path: str) -> None:
+    """Write a clean ledger as the table that all queries can read.
+
+    It is partitioned by year, so queries about a period skip all other years, and
+    sorted by ledger and date within files, so Parquet statistics let ledger filters
+    skip row groups. ``rebalance`` gathers each year into files of an even size,
+    however large the year is. ``path`` must be new.
+    """
+    (clean.withColumn(YEAR_PARTITION, F.year("txn_date")).hint("rebalance", F.col(YEAR_PARTITION))
+     .sortWithinPartitions(YEAR_PARTITION, "ledger_id", "txn_date")
+     .write.partitionBy(YEAR_PARTITION).parquet(path))
 
 
 def rejected_lines(lines: DataFrame, uploads: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import periods as P
 from ledgerlens.operators.summary import MONEY
-from ledgerlens.operators.views import EXPENSES, spending_rows
+from ledgerlens.operators.views import EXPENSES, category_view, spending_rows
 
 # Monthly account totals.
 CELL = "decimal(20,2)"
@@ -64,9 +64,9 @@ def category_correlation(ledger: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
                          "rounded": pa.array(rounded[found], pa.float64()), "months": pa.array(np.repeat(months, len(found)), pa.int64())})
 
     ledger_w = Window.partitionBy("ledger_id")
-    cells = (ledger.filter((F.col("category") == EXPENSES) & F.col("account").isNotNull())
+    cells = (category_view(ledger, EXPENSES).filter(F.col("account").isNotNull())
              .groupBy("ledger_id", F.trunc("txn_date", "month").alias("month"), "account")
-             .agg(F.sum(-F.col("amount")).cast(CELL).alias("x")))
+             .agg(F.sum("value").cast(CELL).alias("x")))
     at = F.dense_rank().over(ledger_w.orderBy("month")) - 1
     series = (cells.withColumn("at", at).withColumn("months", F.max("at").over(ledger_w) + 1)
               .groupBy("ledger_id", "account", "months")

@@ -27,16 +27,10 @@ CASH_ON_HAND = "CASH_ON_HAND"
 SPENDING_CATEGORIES = (EXPENSES, PAYMENTS, UTILITIES, INSURANCE)
 SPEND_GROUPS = {PAYMENTS: "payments", UTILITIES: "utilities_insurance",
                 INSURANCE: "utilities_insurance", EXPENSES: "general"}
-GROUP_NAMES = ("payments", "utilities_insurance", "general")
 # Categories whose reported value is minus the stored amount.
 NEGATED_CATEGORIES = (EXPENSES, PAYMENTS, UTILITIES, INSURANCE, DEBT)
 
 
-def is_spending(category: Column | None = None) -> Column:
-    category = F.col("category") if category is None else category
-    return category.isin(*SPENDING_CATEGORIES)
-
-
 def spend_group(category: Column | None = None) -> Column:
     category = F.col("category") if category is None else category
     return (F.when(category == PAYMENTS, "payments")
@@ -68,9 +62,7 @@ def union_categories(ledger: DataFrame, categories: Iterable[str]) -> DataFrame:
 
 def spending_rows(ledger: DataFrame) -> DataFrame:
     """Spending rows with ``value`` and ``spend_group``; all ledger columns kept."""
-    return (ledger.filter(is_spending())
-            .withColumn("spend_group", spend_group())
-            .withColumn("value", -F.col("amount")))
+    return union_categories(ledger, SPENDING_CATEGORIES).withColumn("spend_group", spend_group())
 
 
 def spending_view(ledger: DataFrame) -> DataFrame:
@@ -80,11 +72,22 @@ def spending_view(ledger: DataFrame) -> DataFrame:
         "spend_group", "account", "description", "value")
 
 
-def _year_range(year: int) -> Column:
-    # Half-open date ranges reach a Parquet scan as pushed filters, unlike
-    # year(txn_date) = y.
-    return ((F.col("txn_date") >= F.lit(dt.date(year, 1, 1)))
-            & (F.col("txn_date") < F.lit(dt.date(year + 1, 1, 1))))
+# Stored clean ledgers are partitioned by this column, the year of the transaction.
+YEAR_PARTITION = "txn_year"
+
+
+def _between(ledger: DataFrame, start: dt.date, end: dt.date) -> Column:
+    """Dates from ``start`` up to but not including ``end``, which lie in one year.
+
+    Half-open date ranges reach a Parquet scan as pushed filters, unlike
+    year(txn_date) = y. A partitioned table skips all other years.
+    """
+    within = (F.col("txn_date") >= F.lit(start)) & (F.col("txn_date") < F.lit(end))
+    return (F.col(YEAR_PARTITION) == start.year) & within if YEAR_PARTITION in ledger.columns else within
+
+
+def _year_range(ledger: DataFrame, year: int) -> Column:
+    return _between(ledger, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
 
 
 def filter_years(ledger: DataFrame, years: Iterable[int] | None) -> DataFrame:
@@ -94,20 +97,19 @@ def filter_years(ledger: DataFrame, years: Iterable[int] | None) -> DataFrame:
     years = sorted(set(int(y) for y in years))
     if not years:
         return ledger.filter(F.lit(False))
-    condition = _year_range(years[0])
+    condition = _year_range(ledger, years[0])
     for year in years[1:]:
-        condition = condition | _year_range(year)
+        condition = condition | _year_range(ledger, year)
     return ledger.filter(condition)
 
 
 def filter_period(ledger: DataFrame, year: int, month: int = 0) -> DataFrame:
     """Rows of one year (``month=0``) or of one month of it."""
     if not month:
-        return ledger.filter(_year_range(year))
+        return ledger.filter(_year_range(ledger, year))
     start = dt.date(year, month, 1)
     end = dt.date(year + (month == 12), month % 12 + 1, 1)
-    return ledger.filter((F.col("txn_date") >= F.lit(start))
-                         & (F.col("txn_date") < F.lit(end)))
+    return ledger.filter(_between(ledger, start, end))
 
 
 def filter_accounts(spending: DataFrame, payments: Iterable[str] = (),
@@ -135,6 +137,11 @@ def with_period_keys(df: DataFrame) -> DataFrame:
             .withColumn("month", F.explode(F.array(F.month("txn_date"), F.lit(0)))))
 
 
+def with_year_rows(months: DataFrame) -> DataFrame:
+    """Each monthly row also under month 0, its year: for partial results that merge into years."""
+    return months.withColumn("month", F.explode(F.array("month", F.lit(0))))
+
+
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 import argparse
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,19 +30,14 @@ def _write(df: DataFrame, path: str) -> None:
 def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Clean the raw lines of ``input_dir`` into three tables under ``output_dir``.
 
-    ``clean_ledger``: valid lines of current uploads, sorted within files by
-    ledger and date so Parquet statistics prune ledger and period filters;
-    ``rejected_lines``: the quarantine; ``upload_validation``: the report.
-    The parsed lines feed both of the first two and are kept for the second
-    write (recomputed from their lineage if an executor is lost).
+    ``clean_ledger``: valid lines of current uploads (see ``cleaning.write_ledger``);
+    ``rejected_lines``: the quarantine; ``upload_validation``: the report. Each table
+    reads the raw lines anew: for the quarantine, Spark checks them before anything
+    is shuffled, which costs less than keeping all parsed lines.
     """
     t = LedgerTables(spark, input_dir)
-    parsed = cleaning.current_lines(t.lines(), t.uploads()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write(cleaning.for_storage(cleaning.to_clean(parsed)), f"{output_dir}/clean_ledger")
-        _write(cleaning.to_rejected(parsed), f"{output_dir}/rejected_lines")
-    finally:
-        parsed.unpersist()
+    cleaning.write_ledger(cleaning.clean_ledger(t.lines(), t.uploads()), f"{output_dir}/clean_ledger")
+    _write(cleaning.rejected_lines(t.lines(), t.uploads()), f"{output_dir}/rejected_lines")
     _write(cleaning.upload_validation(t.lines(), t.uploads()), f"{output_dir}/upload_validation")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from golden import golden_tables
 from ledgerlens.operators import (breakdowns, cleaning, merchants, overview, periods, rankings,
-                                  ratios, search, summary, transactions, trends)
+                                  ratios, search, summary, transactions, trends, views)
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +179,9 @@ def test_align_periods_fills_missing_side(spark):
     rows = sorted(trends.align_periods(inc, spd).collect())
     got = [(r.period_start, float(r.income), float(r.spending)) for r in rows]
     assert got == [(1, 5.0, 0.0), (2, 0.0, 3.0)]
+
+
+def test_reported_values_are_positive_for_spending_and_debt(ledger):
+    assert {r.value for r in views.category_view(ledger, "DEBT").filter("txn_date = '2024-02-29'").collect()} == {15000, 1100, -100}
+    both = views.union_categories(ledger, ["INCOME", "UTILITIES"]).filter("year(txn_date) = 2024 and month(txn_date) = 2")
+    assert sorted(r.value for r in both.collect()) == [160, 200, 5000]

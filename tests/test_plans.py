@@ -35,14 +35,16 @@ def test_python_only_on_aggregated_cells(spark):
             assert "FlatMapGroupsInArrow" not in plan, name
 
 
-def test_period_filter_reaches_parquet_scan(spark, tmp_path):
-    folder = data_dir("sf0.001")
-    t = Q._tables(spark, folder)
+def test_period_filter_skips_other_years_and_reaches_the_scan(spark, tmp_path):
+    t = Q._tables(spark, data_dir("sf0.001"))
     path = str(tmp_path / "clean")
-    cleaning.clean_ledger(t.lines(), t.uploads()).write.parquet(path)
-    df = views.filter_period(spark.read.parquet(path), 2024, 2)
-    plan = plan_text(df)
-    assert "PushedFilters" in plan and "txn_date" in plan.split("PushedFilters")[1][:300]
+    cleaning.write_ledger(cleaning.clean_ledger(t.lines(), t.uploads()), path)
+    stored = spark.read.parquet(path)
+    for rows in (views.filter_period(stored, 2024, 2), views.filter_years(stored, [2024])):
+        plan = plan_text(rows)
+        assert "txn_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert "txn_date" in plan.split("PushedFilters")[1][:300]
+        assert {r.txn_year for r in rows.select("txn_year").distinct().collect()} == {2024}
 
 
 def test_results_do_not_depend_on_partitioning(spark):
