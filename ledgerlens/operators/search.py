@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import (matches_term, normalize_term, normalize_term_text,
+from ledgerlens.functions.text import (matches_lowered, matches_term, normalize_term, normalize_term_text,
                                        term_is_valid)
 from ledgerlens.operators.rankings import TOP_K, accounts_by_group, first_rows, rank_by_total
 from ledgerlens.operators.summary import MONEY
@@ -54,8 +54,8 @@ def search_accounts(ledger: DataFrame, term: str, year: int | None = None, month
 
 ALL_TIME = -1
 QUESTION = ["ledger_id", "pattern", "asked_year", "asked_month"]
-#: Descriptions of one ledger that a task matches; larger ledgers are split.
-DESCRIPTIONS = 20_000
+#: A ledger's descriptions are split into a part for so many rows.
+ROWS = 10_000
 
 
 def prepared_searches(searches: DataFrame) -> DataFrame:
@@ -72,14 +72,18 @@ def prepared_searches(searches: DataFrame) -> DataFrame:
 def matching_descriptions(spending: DataFrame, patterns: DataFrame) -> DataFrame:
     """``ledger_id``, ``pattern``, ``description`` for every match within a ledger.
 
-    A ledger's descriptions are dealt to as many parts as their number needs, and its
+    A ledger's descriptions are dealt to as many parts as its size needs, and its
     patterns go to each part, so a ledger with a large share of all rows is no single task.
+    The merge join goes through all descriptions for one pattern before the next, so a
+    pattern is compiled once for each part; a broadcast of the patterns would compile it
+    for every description.
     """
     texts = spending.select("ledger_id", "description").distinct()
-    parts = texts.groupBy("ledger_id").agg(F.ceil(F.count("*") / DESCRIPTIONS).cast("int").alias("parts"))
+    parts = spending.groupBy("ledger_id").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("parts"))
     tried = patterns.join(parts, "ledger_id").select("ledger_id", "pattern", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    dealt = texts.join(parts, "ledger_id").select("ledger_id", "description", F.pmod(F.xxhash64("description"), "parts").cast("int").alias("part"))
-    return (tried.join(dealt, ["ledger_id", "part"]).filter(matches_term(F.col("description"), F.col("pattern")))
+    dealt = texts.join(parts, "ledger_id").select("ledger_id", "description", F.lower("description").alias("lowered"),
+                                                  F.pmod(F.xxhash64("description"), "parts").cast("int").alias("part"))
+    return (tried.join(dealt.hint("merge"), ["ledger_id", "part"]).filter(matches_lowered(F.col("lowered"), F.col("pattern")))
             .select("ledger_id", "pattern", "description"))
 
 

@@ -141,7 +141,7 @@ def test_an_empty_search_finds_the_top_accounts_of_the_period(spark, folder):
 
 def test_a_large_ledger_is_matched_in_parts(spark, folder, monkeypatch):
     whole = sorted(Q.search_top_accounts(spark, folder).collect())
-    monkeypatch.setattr(search, "DESCRIPTIONS", 3)
+    monkeypatch.setattr(search, "ROWS", 30)
     assert sorted(Q.search_top_accounts(spark, folder).collect()) == whole
 
 
