@@ -4,10 +4,11 @@
     python -m ledgerlens.plans.jobs summary  --input OUT/clean_ledger --output OUT2
     python -m ledgerlens.plans.jobs overview --input OUT/clean_ledger --output OUT3 [--ledgers 1,2]
     python -m ledgerlens.plans.jobs trends   --input OUT/clean_ledger --output OUT4
+    python -m ledgerlens.plans.jobs dashboard --input IN --output OUT5
 
 ``IN`` is a folder of raw upload tables (``ledger_lines.parquet``,
-``ledger_uploads.parquet``); the later jobs read the clean ledger the first
-one writes.
+``ledger_uploads.parquet``); the next three jobs read the clean ledger the first
+one writes. ``dashboard`` builds, checks and publishes all tables of the dashboard.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, periods, report, summary, trends
+from ledgerlens.plans.dashboard import build_dashboard
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -71,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     from ledgerlens.session import build_session
 
     parser = argparse.ArgumentParser(prog="ledgerlens")
-    parser.add_argument("job", choices=["clean", "summary", "overview", "trends"])
+    parser.add_argument("job", choices=["clean", "summary", "overview", "trends", "dashboard"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--ledgers", default=None, help="comma-separated ledger ids")
@@ -85,6 +87,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "overview":
         ledgers = [int(x) for x in args.ledgers.split(",")] if args.ledgers else None
         run_period_overview(spark, args.input, args.output, ledgers)
+    elif args.job == "dashboard":
+        build_dashboard(spark, args.input, args.output).show(truncate=False)
     else:
         run_trends(spark, args.input, args.output)
 

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import (breakdowns, changes, cleaning, closings, corrections, currencies, insights,
-                                  merchants, overview, periods, rankings, ratios, report, search,
-                                  summary, transactions, trends, views)
+from ledgerlens.operators import (breakdowns, changes, cleaning, closings, corrections, currencies, forecasts,
+                                  insights, merchants, overview, periods, rankings, ratios, report, search,
+                                  suggestions, summary, transactions, trends, views)
 from ledgerlens.sources.tables import LedgerTables
 
 #: Session setting with the path of a written clean ledger table.
@@ -334,3 +334,11 @@ def format_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_page_text(spark: SparkSession, folder: str) -> DataFrame:
     return report.summary_page_text(top_categories(spark, folder), top_transactions(spark, folder), _facts(spark, folder))
+
+
+def year_end_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.year_end_forecast(_summary(spark, folder))
+
+
+def category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return suggestions.category_suggestions(ledger(spark, folder))

@@ -67,4 +67,6 @@ KEYS = {
     "income_vs_expenses_selected_by_year": ["ledger_id", "period_start"],
     "summary_page_text": ["ledger_id", "year", "month", "section", "rank"],
     "budget_overruns": ["ledger_id", "year", "month", "account"],
+    "year_end_forecast": ["ledger_id", "year", "month", "measure"],
+    "category_suggestions": ["upload_id", "line_no"],
 }

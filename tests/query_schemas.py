@@ -246,4 +246,10 @@ SCHEMAS = {
         "ledger_id bigint, year int, month int, section string, rank int, text string, "
         "amount_text string, detail string, memo string"
     ),
+    "year_end_forecast": (
+        "ledger_id bigint, year int, month int, measure string, to_date decimal(28,2), forecast double"
+    ),
+    "category_suggestions": (
+        "upload_id bigint, line_no bigint, ledger_id bigint, category string, suggested_category string"
+    ),
 }
