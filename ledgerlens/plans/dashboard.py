@@ -46,7 +46,7 @@ class CheckFailed(Exception):
 
 
 def published_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """A table of the build published last."""
+    """A table of the build published last; the clean ledger also has its partition column, the year."""
     builds = spark.read.schema(PUBLISHED).parquet(f"{output_dir}/published")
     build = builds.orderBy(F.desc("built_at"), F.desc("build")).first().build
     return spark.read.parquet(f"{output_dir}/{build}/{name}")
