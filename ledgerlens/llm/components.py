@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def linked(pairs: DataFrame, alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all pairs ``a`` < ``b`` that ``alike`` keeps, most of them without being asked about.
+
+    Every node is first compared with its smallest partner only. In a group of near
+    copies all then hang on the same one, and pairs whose ends do so are connected already.
+    """
+    first = saved(alike(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), "links")
+    left, right = (first.select(F.col("b").alias(x), F.col("a").alias(f"under_{x}")) for x in "ab")
+    apart = F.coalesce("under_a", "a") != F.coalesce("under_b", "b")
+    return first.union(alike(pairs.join(left, "a", "left").join(right, "b", "left").where(apart).select("a", "b")))
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Label every node that has an edge with the smallest node it can reach.
 

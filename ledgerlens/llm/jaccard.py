@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components, cut, saved
+from ledgerlens.llm.components import connected_components, cut, linked, saved
 from ledgerlens.llm.words import mix, shingle_sets
 
 WORDS = 5
@@ -186,28 +186,33 @@ def multiplied(sets: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("group", "i", "j").applyInArrow(product, "a long, b long")
 
 
-def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, meetings: Column | int = 1,
-                    unseen: Callable[[Column], Column] = lambda n: n) -> DataFrame:
+def crowds(shared: DataFrame) -> DataFrame:
+    """Groups of classes that columns of more than CROWD documents connect: ``class``, ``group``."""
+    crowded = shared.where(F.col("many") > CROWD)
+    edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
+    return connected_components(edges, "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
+
+
+def similar_classes(columns: DataFrame, sets: Callable[[DataFrame], DataFrame], percent: int, meetings: Column, unseen: Callable[[Column], Column]) -> DataFrame:
     """Group the classes that are similar, directly or through others: ``node``, ``component``.
 
     ``columns`` has a row for each class in a column: ``class``, its set's size
-    ``n`` and the column's name ``ngram``. Only classes that meet in a column are
-    compared. ``sets`` gives ``class`` and ``members`` of the classes it is asked
-    for. A class with a similar one shares at least ``meetings`` of its columns
-    with others. Where columns are the first members of each set in an order
-    common to all sets, ``unseen`` tells how many of a set's n members are left.
+    ``n`` and the column's name ``ngram``, one of the set's first members in an order
+    common to all sets. Only classes that meet in a column are compared. ``sets``
+    gives ``class`` and ``members`` of the classes it is asked for. A class with a
+    similar one shares at least ``meetings`` of its columns with others, and
+    ``unseen`` tells how many of a set's n members are in no column.
     """
     several = columns.groupBy("ngram").agg(F.count("*").alias("many")).where("many > 1")
     shared = cut(columns.join(several, "ngram"))
     able = shared.groupBy("class", "n").count().where(F.col("count") >= meetings).select("class")
     shared = cut(shared.join(able, "class"))
-    crowded = shared.where(F.col("many") > CROWD)
     pairs = cut(meeting(shared.where(F.col("many") <= CROWD).select("class", "n", "ngram").distinct(), percent, unseen))
-    edges = crowded.join(crowded.groupBy("ngram").agg(F.min("class").alias("low")), "ngram")
-    crowds = connected_components(edges, "class", "low").select(F.col("node").alias("class"), F.col("component").alias("group"))
-    chosen = saved(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(crowds.select("class")).distinct(), "classes")
-    members = saved(sets(chosen), "sets")  # both sides of a join then share one shuffle
-    return connected_components(similar(pairs, members, percent).union(multiplied(members.join(crowds, "class"), percent)), "a", "b")
+    groups = crowds(shared)
+    chosen = saved(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).union(groups.select("class")).distinct(), "classes")
+    members = saved(sets(chosen), "sets")
+    links = linked(pairs, lambda p: similar(p, members, percent)).union(multiplied(members.join(groups, "class"), percent))
+    return connected_components(links, "a", "b")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import os
+import random
 import re
 import zlib
 from pathlib import Path
@@ -217,6 +218,28 @@ def test_similar_lines_keep_one(spark):
     assert got == {(1, 0): True, (1, 1): True, (2, 0): False, (2, 1): True, (2, 3): True, (3, 0): False, (3, 1): True}
 
 
+@pytest.mark.parametrize("crowd", [256, 4])
+def test_similar_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(jaccard, "CROWD", crowd)
+    rng, texts = random.Random(1), [prose(k, 3 + k) for k in range(20)] + ["=" * 9, "", " ", "abcd"]
+    for k in range(150):  # near copies, each with a few letters changed
+        line = list(texts[k % 20])
+        for at in rng.sample(range(len(line)), k % 5):
+            line[at] = "x"
+        texts.append("".join(line))
+    texts.append("\n".join(texts[:5]))
+    rows = [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate(t.split("\n")) if words_of(line)]
+    sets = [{line.lower()[k:k + 5] for k in range(len(line) - 4)} or {line} for _, _, line in rows]
+    group = list(range(len(rows)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if 100 * len(one & sets[b]) >= 80 * len(one | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    kept = {min(r[:2] for r, g in zip(rows, group, strict=True) if g == own) for own in set(group)}
+    got = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == len(rows) and {(r.doc_id, r.line_no) for r in got if r.kept} == kept
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared = prose(1, 70)
     texts = [f"{prose(2, 30)} {shared} {prose(3, 90)}", f"{shared.upper()} {prose(4, 60)}", f"{prose(5, 200)} {' '.join(shared.split()[:45])}", None, ""]
