@@ -32,8 +32,8 @@ PERCENT = 80
 #: COMMON times the mean set size of them, whatever the number of documents.
 COMMON = 1000
 
-#: Columns with more documents than this are multiplied in blocks of so many sets.
-CROWD, BLOCK = 256, 256
+#: Columns with more documents than this are multiplied, in blocks of so many sets. Each set is sent once for each block.
+CROWD, BLOCK = 256, 1024
 #: More of each set than needed is multiplied, one member in so many, so that similar sets are sure to meet as often.
 SURE = 20
 
