@@ -24,8 +24,8 @@ MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 MIN_SCORE = 0.5
 #: Bytes of item texts looked for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
-#: Places in a text whose words are counted at once.
-PLACES = 4096
+#: Places in a text whose words are counted at once, and matches of seeds that are looked at together.
+PLACES, MATCHES = 4096, 1 << 20
 
 
 class Items(NamedTuple):
@@ -74,8 +74,12 @@ def places(hashes: np.ndarray, items: Items, min_score: float) -> tuple[np.ndarr
     found = runs(hashes, SEED_WORDS)
     first, last = np.searchsorted(items.seeds, found, "left"), np.searchsorted(items.seeds, found, "right")
     n = last - first
-    which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-    pairs = np.unique(np.column_stack((items.item[which], np.repeat(np.arange(len(found)), n) - items.place[which])), axis=0)
+    parts = [np.zeros((0, 2), np.int64)]
+    for seeds in np.split(np.arange(len(found)), np.flatnonzero(np.diff(np.cumsum(n) // MATCHES)) + 1):  # a text may repeat what an item repeats
+        many = n[seeds]
+        which = np.repeat(first[seeds] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        parts.append(np.unique(np.column_stack((items.item[which], np.repeat(seeds, many) - items.place[which])), axis=0))
+    pairs = np.unique(np.concatenate(parts), axis=0)
     if not len(pairs):
         return pairs[:, 0], pairs[:, 1]
     different, word = np.unique(hashes, return_inverse=True)
@@ -140,7 +144,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, min_score: floa
                           item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document and item it holds: ``doc_id``, ``item_id``, ``score``, ``start``, ``end`` in words.
 
-    ``score`` is the part of the item found, from ``min_score`` to 1. Null and
+    ``score`` is the part of the item found, from ``min_score`` to 1; of equally good
+    copies in a document the first counts. Null and
     empty texts hold nothing. Items of fewer than SEED_WORDS words say too little:
     they are only found in a text that is nothing else.
     """

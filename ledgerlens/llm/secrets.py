@@ -3,8 +3,7 @@
 Passwords and tokens in assignments, cloud access ids and long hexadecimal
 strings count wherever they stand. Account names, mixed strings and endpoints
 are weak candidates: each is harmless alone, and is reported only where the
-parts that complete it stand in the same scope, a stretch of text. Scopes
-overlap by half, so parts at most half a scope apart always share one.
+parts that complete it begin within its scope, SCOPE code points to either side.
 
 Everything here is a DataFrame or SQL expression.
 """
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import cut
 
-#: Code points that a scope spans.
+#: Code points between the beginnings of two parts of one credential, at most.
 SCOPE = 400
 
 
@@ -62,7 +61,7 @@ def text_spans(texts: DataFrame) -> DataFrame:
 
 
 def credential_spans(spans: DataFrame) -> DataFrame:
-    """Spans that count alone, and weak ones whose complementary parts share a scope with them.
+    """Spans that count alone, and weak ones that have their complementary parts in their scope.
 
     An identifier needs a secret, a secret an identifier, an endpoint both. Weak
     spans that begin inside a span that counts alone are part of it.
@@ -72,13 +71,14 @@ def credential_spans(spans: DataFrame) -> DataFrame:
     own = F.max(F.when(alone, F.col("end"))).over(before)
     part = F.element_at(F.array(*[F.lit(k.part) for k in KINDS]), F.col("rank") + 1)
     spans = cut(spans.withColumn("own", own).where(alone | F.col("own").isNull() | (F.col("own") <= F.col("start"))).drop("own").withColumn("part", part))
-    cell = F.floor(F.col("start") / (SCOPE // 2))
-    placed = spans.withColumn("scope", F.explode(F.array(cell - 1, cell)))
-    scopes = placed.groupBy("row", "scope").agg(*[F.max(F.col("part") == p).alias(p) for p in ("identifier", "secret")])
-    linked = (placed.where(~alone).join(scopes, ["row", "scope"])
-              .where((F.col("identifier") | (F.col("part") == "identifier")) & (F.col("secret") | (F.col("part") == "secret"))))
+    cell, parts = F.floor(F.col("start") / SCOPE), ("identifier", "secret")
+    # the first and last part of each kind in a cell tell whether any part of it is in a scope that begins or ends there
+    cells = spans.groupBy("row", cell.alias("cell")).agg(*[f(F.when(F.col("part") == p, F.col("start"))).alias(f"{f.__name__}_{p}") for p in parts for f in (F.min, F.max)])
+    near = spans.where(~alone).withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1))).join(cells, ["row", "cell"])
+    there = [F.max(F.greatest(*[F.coalesce(F.abs(F.col(f"{f}_{p}") - F.col("start")) <= SCOPE, F.lit(False)) for f in ("min", "max")])).alias(p) for p in parts]
+    linked = near.groupBy("row", "rank", "start", "end").agg(*there).where("identifier and secret")
     columns = ["row", "rank", "start", "end"]
-    return spans.where(alone).select(columns).union(linked.select(columns).distinct())
+    return spans.where(alone).select(columns).union(linked.select(columns))
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

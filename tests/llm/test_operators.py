@@ -94,6 +94,15 @@ def test_secrets_have_their_places(spark):
     assert found[4] == "account:0:9,mixed:14:41" and found[7].startswith("endpoint:0:24,account:25:34,mixed:")
 
 
+def test_parts_of_a_credential_are_linked_by_their_distance(spark):
+    # Made-up credentials for this test.
+    account, mixed = "user: bob", "aB3" * 9
+    cases = [(at, gap) for at in (0, 10, 150, 399, 400, 777) for gap in (10, 260, 380, 400, 401, 700)]
+    texts = [f"{'.' * at}{account}{'.' * (gap - len(account) - 1)} {mixed}" for at, gap in cases]
+    found = {r.doc_id: len(r.spans) for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: 2 if gap <= secrets.SCOPE else 0 for i, (_, gap) in enumerate(cases)}
+
+
 def test_quality_counts(docs):
     text = "a b c d e f g h i\n" * 3 + "#x & y\n \n \n"
     row = docs.limit(1).select(quality.quality(F.lit(text), None).alias("q")).first().q
@@ -283,3 +292,10 @@ def test_three_words_in_a_row_are_enough_to_align_a_benchmark_item(spark):
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
     got = {r.doc_id: r.score for r in decontamination.find_benchmark_copies(docs, benchmark).collect()}
     assert got == {0: 9 / 16}
+
+
+def test_texts_may_repeat_what_a_benchmark_item_repeats(monkeypatch):
+    monkeypatch.setattr(decontamination, "MATCHES", 500)
+    items = decontamination.index_items([1], ["0 " * 60])
+    (copy,) = decontamination.copies(next(word_hashes(pa.array([f"{prose(1, 40)} {'0 ' * 900}"])).each()), items, 0.5)
+    assert copy[:2] == (0, 1.0) and copy[2] >= 40
