@@ -220,6 +220,13 @@ def test_lines_that_repeat_a_sign_are_similar(spark):
     assert {r.doc_id for r in lines.similar_lines(rows).collect() if r.kept} == {1, 3}
 
 
+def test_columns_of_several_classes_move_each_row_once(spark):
+    rows = spark.createDataFrame([(1, 7), (1, 7), (2, 8), (3, 8), (3, 8), (4, 9)], "class long, band long")
+    found = jaccard.columns_of_several(rows, "band")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in found.select("class", "band", "many").collect()) == [(2, 8, 3), (3, 8, 3), (3, 8, 3)]
+
+
 def test_similar_lines_keep_one(spark):
     line = "the quick brown fox jumps over the lazy dog again and again and again"
     rows = spark.createDataFrame([(2, line + "\nshort\n\nabc"), (1, "other words entirely in this line\n" + line.replace("lazy", "hazy")), (3, "abc\nabd"), (4, None)], "doc_id long, text string")
