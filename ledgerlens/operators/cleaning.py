@@ -6,12 +6,10 @@ of a ``(ledger_id, file_name)`` is the current version and the only one that
 counts. Lines can also be delivered twice; a line is named by
 ``(upload_id, line_no)`` and its copies are identical.
 
-Plan shape: the line table is deduplicated on its key (a hash shuffle on
-``(upload_id, line_no)``, which cannot skew because line numbers spread every
-upload), then semi-joined to the current uploads on ``upload_id``. The
-current-upload table is one row per upload; adaptive execution broadcasts it
-when its measured size allows and otherwise uses a sort-merge join whose
-skewed partitions it splits.
+Plan shape: the lines are shuffled once, by upload. Where an upload's lines come
+together, they are checked against the current uploads and their copies dropped.
+An upload is one exported file, so none holds a large share of all lines. Tasks
+that read the raw table keep no lines: their memory doesn't follow a file's size.
 """
 
 from __future__ import annotations
@@ -75,9 +73,8 @@ def parse_lines(lines: DataFrame, strip_currency: bool = True) -> DataFrame:
 def current_lines(lines: DataFrame, uploads: DataFrame,
                   strip_currency: bool = True) -> DataFrame:
     """Distinct, parsed lines of current uploads (valid and invalid)."""
-    current = current_uploads(uploads).select("upload_id")
-    deduped = distinct_lines(lines.drop("received_at"))
-    return parse_lines(deduped.join(current, "upload_id", "left_semi"), strip_currency)
+    current = current_uploads(uploads).select("upload_id").hint("shuffle_hash")
+    return parse_lines(distinct_lines(lines.drop("received_at").join(current, "upload_id", "left_semi")), strip_currency)
 
 
 def _is_valid() -> Column:

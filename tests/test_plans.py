@@ -35,6 +35,17 @@ def test_python_only_on_aggregated_cells(spark):
             assert "FlatMapGroupsInArrow" not in plan, name
 
 
+def test_cleaning_moves_the_lines_once(spark):
+    """Lines are shuffled by upload; the other two shuffles move uploads."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(Q.clean_ledger(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_period_filter_skips_other_years_and_reaches_the_scan(spark, tmp_path):
     t = Q._tables(spark, data_dir("sf0.001"))
     path = str(tmp_path / "clean")
