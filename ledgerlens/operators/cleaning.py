@@ -6,7 +6,8 @@ of a ``(ledger_id, file_name)`` is the current version and the only one that
 counts. Lines can also be delivered twice; a line is named by
 ``(upload_id, line_no)`` and its copies are identical.
 
-Plan shape: the lines are shuffled once, by upload. Where an upload's lines come
+Plan shape: lines are parsed and filtered where they are read, and only the columns
+that are asked for are shuffled, once, by upload. Where an upload's lines come
 together, they are checked against the current uploads and their copies dropped.
 An upload is one exported file, so none holds a large share of all lines. Tasks
 that read the raw table keep no lines: their memory doesn't follow a file's size.
@@ -14,6 +15,8 @@ that read the raw table keep no lines: their memory doesn't follow a file's size
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ LINE_KEY = ["upload_id", "line_no"]
 
 CLEAN_COLUMNS = ["ledger_id", "upload_id", "line_no", "txn_date", "category",
                  "account", "description", "amount", "memo"]
+TEXT_COLUMNS = ("category", "account", "description", "memo")
 
 # The six field names of a ledger export, as its header row spells them.
 STANDARD_FIELDS = ("Date", "Category", "Sub-Category (Account)",
@@ -70,11 +74,10 @@ def parse_lines(lines: DataFrame, strip_currency: bool = True) -> DataFrame:
             .withColumn("amount", parse_amount(F.col("amount_raw"), strip_currency)))
 
 
-def current_lines(lines: DataFrame, uploads: DataFrame,
-                  strip_currency: bool = True) -> DataFrame:
-    """Distinct, parsed lines of current uploads (valid and invalid)."""
+def current_rows(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Distinct rows of current uploads; ``rows`` hold the line key and whatever else is needed of a line."""
     current = current_uploads(uploads).select("upload_id").hint("shuffle_hash")
-    return parse_lines(distinct_lines(lines.drop("received_at").join(current, "upload_id", "left_semi")), strip_currency)
+    return rows.join(current, "upload_id", "left_semi").distinct()
 
 
 def _is_valid() -> Column:
@@ -104,15 +107,18 @@ def to_rejected(parsed: DataFrame) -> DataFrame:
         "date_raw", "amount_raw")
 
 
-def clean_ledger(lines: DataFrame, uploads: DataFrame,
-                 strip_currency: bool = True) -> DataFrame:
+def clean_ledger(lines: DataFrame, uploads: DataFrame, strip_currency: bool = True,
+                 texts: Iterable[str] = TEXT_COLUMNS) -> DataFrame:
     """The clean ledger: one typed row per valid line of each current upload.
 
     Columns: ledger_id, upload_id, line_no, txn_date, category, account,
-    description, amount (decimal(18,2)), memo. Text fields are the raw values.
+    description, amount (decimal(18,2)), memo. Text fields are the raw values;
+    ``texts`` names those to keep, so that a summary needn't move descriptions.
     Row order, where an operator needs it, is ``(upload_id, line_no)``.
     """
-    return to_clean(current_lines(lines, uploads, strip_currency))
+    unused = set(TEXT_COLUMNS) - set(texts)
+    rows = to_clean(parse_lines(lines, strip_currency)).drop(*unused)
+    return current_rows(rows, uploads).select(*[c for c in CLEAN_COLUMNS if c not in unused])
 
 
 def write_ledger(clean: DataFrame, path: str) -> None:
@@ -131,7 +137,7 @@ def write_ledger(clean: DataFrame, path: str) -> None:
 def rejected_lines(lines: DataFrame, uploads: DataFrame,
                    strip_currency: bool = True) -> DataFrame:
     """Quarantine: distinct lines of current uploads that the clean ledger drops."""
-    return to_rejected(current_lines(lines, uploads, strip_currency))
+    return current_rows(to_rejected(parse_lines(lines, strip_currency)), uploads)
 
 
 def header_ok(header: Column) -> Column:
