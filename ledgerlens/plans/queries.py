@@ -62,7 +62,7 @@ def ledger(spark: SparkSession, folder: str, texts: Iterable[str] = cleaning.TEX
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.monthly_summary(ledger(spark, folder))
+    return summary.monthly_summary(ledger(spark, folder, ["category"]))
 
 
 def _facts(spark: SparkSession, folder: str) -> DataFrame:

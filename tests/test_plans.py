@@ -78,7 +78,8 @@ def test_correlations_do_not_depend_on_the_block_size(spark, monkeypatch):
     assert [r.correlation for r in parts] == pytest.approx([r.correlation for r in whole])
 
 
-@pytest.mark.parametrize("name, unread", [("with_calendar", ["category_raw", "account_raw", "description_raw", "memo_raw"])])
+@pytest.mark.parametrize("name, unread", [("with_calendar", ["category_raw", "account_raw", "description_raw", "memo_raw"]),
+                                          ("latest_month", ["account_raw", "description_raw", "memo_raw"])])
 def test_cleaning_reads_only_what_a_query_needs(spark, name, unread):
     plan = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
     assert [column for column in unread if column in plan] == []
