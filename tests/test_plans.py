@@ -85,3 +85,10 @@ def test_correlations_do_not_depend_on_the_block_size(spark, monkeypatch):
 def test_cleaning_reads_only_what_a_query_needs(spark, name, unread):
     plan = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
     assert [column for column in unread if column in plan] == []
+
+
+@pytest.mark.parametrize("name, shuffles", [("merchant_summary", 4)])
+def test_later_steps_find_rows_where_the_first_left_them(spark, name, shuffles):
+    """Three shuffles clean the lines."""
+    plan = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") <= shuffles
