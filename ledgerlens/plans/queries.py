@@ -4,8 +4,9 @@ Each function takes a session and the folder holding the Parquet tables
 (``ledger_lines``, ``ledger_uploads``, ``search_terms`` ...) and returns a
 DataFrame.
 
-Building a query starts no job and writes nothing. The analytics queries plan
-the cleaning of the raw lines as part of themselves. Where a clean ledger table
+The analytics queries plan the cleaning of the raw lines as part of themselves.
+Building one starts no job and writes nothing, but for ``summary_page_text``, which
+reads the clean ledger several times and first writes it to a work folder. Where a clean ledger table
 is maintained, name it in the session setting CLEAN_TABLE and they scan that.
 
 The fixed parameters below (years, account selections, search term) are the
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import (breakdowns, changes, cleaning, closings, corrections, currencies, forecasts,
                                   insights, merchants, overview, periods, rankings, ratios, report, search,
                                   suggestions, summary, transactions, trends, views)
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import LedgerTables
 
 #: Session setting with the path of a written clean ledger table.
@@ -61,6 +63,16 @@ def ledger(spark: SparkSession, folder: str, texts: Iterable[str] = cleaning.TEX
     return cleaning.clean_ledger(t.lines(), t.uploads(), texts=texts)
 
 
+def _stored(spark: SparkSession, folder: str, texts: Iterable[str] = cleaning.TEXT_COLUMNS) -> DataFrame:
+    """The clean ledger, written once for a query that reads it several times."""
+    rows = ledger(spark, folder, texts)
+    if spark.conf.get(CLEAN_TABLE, None):
+        return rows
+    path = f"{work_dir(spark, 'clean-ledger')}/rows"
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.monthly_summary(ledger(spark, folder, ["category"]))
 
@@ -342,7 +354,8 @@ def format_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_page_text(spark: SparkSession, folder: str) -> DataFrame:
-    return report.summary_page_text(top_categories(spark, folder), top_transactions(spark, folder), _facts(spark, folder))
+    rows = _stored(spark, folder)
+    return report.summary_page_text(rankings.top_categories(rows), transactions.top_transactions(rows), periods.year_facts(summary.monthly_summary(rows)))
 
 
 def year_end_forecast(spark: SparkSession, folder: str) -> DataFrame:

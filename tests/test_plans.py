@@ -92,3 +92,8 @@ def test_later_steps_find_rows_where_the_first_left_them(spark, name, shuffles):
     """Three shuffles clean the lines; a breakdown reads them twice in its plan."""
     plan = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_summary_page_cleans_the_lines_once(spark):
+    """Its three parts read a stored clean ledger."""
+    assert "date_raw" not in plan_text(Q.summary_page_text(spark, data_dir("sf0.001")))
