@@ -4,11 +4,9 @@ A term is used trimmed and lower-cased, read as a Java regular expression and
 matched anywhere in the lower-cased raw description. An empty term matches
 every row; a null description never matches a non-empty term.
 
-The batch form answers every logged search. Users repeat each other's searches and
-ledgers repeat their descriptions, so every different pattern of a ledger is tried
-once on every different description of it. The hits are joined back by equality to
-spending summed by description, account and day, and each different question -- a
-ledger, pattern and period -- is answered once for all searches that asked it.
+The batch form answers every logged search. Users repeat each other's searches, so each
+different question -- a ledger, pattern and period -- is tried once on the ledger's rows
+of the period, and its answer given to all searches that asked it.
 Invalid patterns are found on the JVM before matching and reported, never raised.
 """
 
@@ -17,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import (matches_lowered, matches_term, normalize_term, normalize_term_text,
+from ledgerlens.functions.text import (is_plain, matches_lowered, matches_term, normalize_term, normalize_term_text,
                                        term_is_valid)
 from ledgerlens.operators.rankings import TOP_K, accounts_by_group, first_rows, rank_by_total
 from ledgerlens.operators.summary import MONEY
@@ -54,8 +52,6 @@ def search_accounts(ledger: DataFrame, term: str, year: int | None = None, month
 
 ALL_TIME = -1
 QUESTION = ["ledger_id", "pattern", "asked_year", "asked_month"]
-#: A ledger's descriptions are split into a part for so many rows.
-ROWS = 10_000
 
 
 def prepared_searches(searches: DataFrame) -> DataFrame:
@@ -69,41 +65,26 @@ def prepared_searches(searches: DataFrame) -> DataFrame:
             .withColumn("invalid_term", ~term_is_valid(F.col("pattern"))))
 
 
-def matching_descriptions(spending: DataFrame, patterns: DataFrame) -> DataFrame:
-    """``ledger_id``, ``pattern``, ``description`` for every match within a ledger.
-
-    A ledger's descriptions are dealt to as many parts as its size needs, and its
-    patterns go to each part, so a ledger with a large share of all rows is no single task.
-    The merge join goes through all descriptions for one pattern before the next, so a
-    pattern is compiled once for each part; a broadcast of the patterns would compile it
-    for every description.
-    """
-    texts = spending.select("ledger_id", "description").distinct()
-    parts = spending.groupBy("ledger_id").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("parts"))
-    tried = patterns.join(parts, "ledger_id").select("ledger_id", "pattern", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    dealt = texts.join(parts, "ledger_id").select("ledger_id", "description", F.lower("description").alias("lowered"),
-                                                  F.pmod(F.xxhash64("description"), "parts").cast("int").alias("part"))
-    return (tried.join(dealt.hint("merge"), ["ledger_id", "part"]).filter(matches_lowered(F.col("lowered"), F.col("pattern")))
-            .select("ledger_id", "pattern", "description"))
-
-
 def search_matches(ledger: DataFrame, searches: DataFrame) -> DataFrame:
-    """Matching spending for each different question, summed by account, upload and day.
-
-    ``searches`` comes from ``prepared_searches``; invalid terms are skipped. ``value``
-    is the sum and ``line_no`` the first line of the rows behind it.
+    """Matching spending rows of each different question.
+
+    ``searches`` comes from ``prepared_searches``; invalid terms are skipped. Questions go
+    to the months of their ledger that they ask about, so a ledger with a large share of
+    all rows is no single task. The merge join goes through a month's rows for one pattern
+    before the next, so a pattern is compiled once for each month; a broadcast of the
+    questions would compile it for every row. Patterns without special characters are
+    looked up as text.
     """
+    rows = (spending_rows(ledger).withColumn("row_month", F.trunc("txn_date", "month"))
+            .select("ledger_id", "row_month", "upload_id", "line_no", "txn_date", "account", "value", F.lower("description").alias("lowered")))
     questions = searches.filter(~F.col("invalid_term")).select(*QUESTION).distinct()
-    spending = spending_rows(ledger)
-    hits = matching_descriptions(spending, questions.select("ledger_id", "pattern").distinct())
-    rows = (spending.groupBy("ledger_id", "description", "account", "upload_id", "txn_date")
-            .agg(F.sum("value").cast(MONEY).alias("value"), F.min("line_no").alias("line_no")))
-    same = (rows["ledger_id"] == hits["ledger_id"]) & rows["description"].eqNullSafe(hits["description"])
-    found = (rows.join(hits, same).groupBy(hits["ledger_id"], "pattern", "account", "upload_id", "txn_date")
-             .agg(F.sum("value").cast(MONEY).alias("value"), F.min("line_no").alias("line_no")))
-    year, month = F.year("txn_date"), F.month("txn_date")
+    year, month = F.year("row_month"), F.month("row_month")
     asked = (F.col("asked_year") == ALL_TIME) | ((F.col("asked_year") == year) & F.col("asked_month").isin(0, month))
-    return found.join(questions, ["ledger_id", "pattern"]).filter(asked)
+    tried = (questions.join(rows.select("ledger_id", "row_month").distinct(), "ledger_id").filter(asked)
+             .withColumn("plain", is_plain(F.col("pattern"))))
+    return (tried.join(rows.hint("merge"), ["ledger_id", "row_month"])
+            .filter(matches_lowered(F.col("lowered"), F.col("pattern"), plain=F.col("plain")))
+            .select(*QUESTION, "upload_id", "line_no", "txn_date", "account", "value"))
 
 
 def for_every_search(answers: DataFrame, searches: DataFrame) -> DataFrame:

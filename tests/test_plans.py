@@ -97,3 +97,9 @@ def test_later_steps_find_rows_where_the_first_left_them(spark, name, shuffles):
 def test_summary_page_cleans_the_lines_once(spark):
     """Its three parts read a stored clean ledger."""
     assert "date_raw" not in plan_text(Q.summary_page_text(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["search_accounts_batch"])
+def test_logged_searches_clean_the_lines_once(spark, name):
+    """What they look up several times is a stored clean ledger."""
+    assert "date_raw" not in plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
