@@ -87,7 +87,7 @@ def test_cleaning_reads_only_what_a_query_needs(spark, name, unread):
     assert [column for column in unread if column in plan] == []
 
 
-@pytest.mark.parametrize("name, shuffles", [("merchant_summary", 4), ("top_merchants", 4), ("expense_breakdown", 11)])
+@pytest.mark.parametrize("name, shuffles", [("merchant_summary", 4), ("top_merchants", 4), ("expense_breakdown", 8), ("period_account_ranking", 4), ("top_categories", 4)])
 def test_later_steps_find_rows_where_the_first_left_them(spark, name, shuffles):
     """Three shuffles clean the lines; a breakdown reads them twice in its plan."""
     plan = plan_text(getattr(Q, name)(spark, data_dir("sf0.001")))
