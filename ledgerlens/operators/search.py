@@ -52,6 +52,8 @@ def search_accounts(ledger: DataFrame, term: str, year: int | None = None, month
 
 ALL_TIME = -1
 QUESTION = ["ledger_id", "pattern", "asked_year", "asked_month"]
+#: A ledger's month is split into a part for so many rows.
+ROWS = 10_000
 
 
 def prepared_searches(searches: DataFrame) -> DataFrame:
@@ -69,8 +71,9 @@ def search_matches(ledger: DataFrame, searches: DataFrame) -> DataFrame:
     """Matching spending rows of each different question.
 
     ``searches`` comes from ``prepared_searches``; invalid terms are skipped. Questions go
-    to the months of their ledger that they ask about, so a ledger with a large share of
-    all rows is no single task. The merge join goes through a month's rows for one pattern
+    to the months of their ledger that they ask about, and large months are split, so a
+    ledger with a large share of all rows is no single task. The list of large months is
+    sent to all tasks: it has less than one row for every ROWS rows. The merge join goes through a month's rows for one pattern
     before the next, so a pattern is compiled once for each month; a broadcast of the
     questions would compile it for every row. Patterns without special characters are
     looked up as text.
@@ -80,9 +83,12 @@ def search_matches(ledger: DataFrame, searches: DataFrame) -> DataFrame:
     questions = searches.filter(~F.col("invalid_term")).select(*QUESTION).distinct()
     year, month = F.year("row_month"), F.month("row_month")
     asked = (F.col("asked_year") == ALL_TIME) | ((F.col("asked_year") == year) & F.col("asked_month").isin(0, month))
-    tried = (questions.join(rows.select("ledger_id", "row_month").distinct(), "ledger_id").filter(asked)
-             .withColumn("plain", is_plain(F.col("pattern"))))
-    return (tried.join(rows.hint("merge"), ["ledger_id", "row_month"])
+    months = rows.groupBy("ledger_id", "row_month").agg(F.ceil(F.count("*") / ROWS).cast("int").alias("parts"))
+    tried = (questions.join(months, "ledger_id").filter(asked)
+             .select(*QUESTION, "row_month", is_plain(F.col("pattern")).alias("plain"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    part = F.pmod(F.xxhash64("upload_id", "line_no"), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(months.filter("parts > 1")), ["ledger_id", "row_month"], "left").withColumn("part", part).drop("parts")
+    return (tried.join(dealt.hint("merge"), ["ledger_id", "row_month", "part"])
             .filter(matches_lowered(F.col("lowered"), F.col("pattern"), plain=F.col("plain")))
             .select(*QUESTION, "upload_id", "line_no", "txn_date", "account", "value"))
 
