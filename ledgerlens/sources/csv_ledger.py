@@ -7,14 +7,18 @@ breaks; a quoted empty field is an empty string, an unwritten one null.
 
 Fields are mapped by each file's own header, not by position: the files are
 read without a header, the first record of every file is taken as its header,
-and each target column picks the field whose header names it. A record's
-position comes from the reader's per-file sequence: records of one file are
-read in order by one task, so ``monotonically_increasing_id`` is consecutive
-within a file and the header is its smallest id.
+and each target column picks the field whose header names it. One task reads all
+records of a file in order, so it knows the header and counts the records as they
+pass, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +46,24 @@ def widest_header(spark: SparkSession, folder: str) -> int:
     return max(len(FIELD_COLUMNS), first.agg(F.max("fields")).first()[0] or 0)
 
 
+def by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ledger's fields of records ``file``, ``f0``, ``f1``..., and the place ``line_no`` of each after its file's header."""
+    file, header, seen = None, [], 0
+    for batch in batches:
+        parts, names = [], pc.run_end_encode(batch["file"])
+        ends = names.run_ends.to_pylist()
+        for name, start, end in zip(names.values.to_pylist(), [0, *ends], ends):
+            part = batch.slice(start, end - start)
+            if name != file:
+                file, header, seen = name, [(f[0].as_py() or "").removeprefix("\ufeff") for f in part.columns[1:]], 0
+                part = part.slice(1)
+            fields = [part.column(header.index(h) + 1) if h in header else pa.nulls(len(part), pa.string()) for h in FIELD_COLUMNS]
+            parts.append(pa.RecordBatch.from_arrays([part["file"], pa.array(np.arange(seen + 1, seen + len(part) + 1)), *fields],
+                                                    ["file", "line_no", *FIELD_COLUMNS.values()]))
+            seen += len(part)
+        yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+
+
 def read_ledger_csv(spark: SparkSession, folder: str, uploads: DataFrame | None = None) -> DataFrame:
     """Raw typed rows of every CSV export in ``folder``.
 
@@ -58,28 +80,10 @@ def read_ledger_csv(spark: SparkSession, folder: str, uploads: DataFrame | None
                .option("nullValue", NULL_MARKER).option("emptyValue", "")
                .option("mode", "PERMISSIVE")
                .csv(folder)
-               .withColumn("file", F.col("_metadata.file_name"))
-               .withColumn("seq", F.monotonically_increasing_id()))
-    fields = F.struct(*[F.col(f"f{i}") for i in range(count)])
-    headers = (records.groupBy("file")
-               .agg(F.min("seq").alias("header_seq"), F.min_by(fields, "seq").alias("h"))
-               .select("file", "header_seq",
-                       *[F.regexp_replace(F.col(f"h.f{i}"), "^\ufeff", "").alias(f"h{i}")
-                         for i in range(count)]))
-    data = records.join(headers, "file").filter(F.col("seq") > F.col("header_seq"))
-
-    def pick(name: str):
-        expr = None
-        for i in range(count):
-            cond = F.col(f"h{i}") == name
-            expr = F.when(cond, F.col(f"f{i}")) if expr is None else expr.when(cond, F.col(f"f{i}"))
-        return expr
-
+               .select(F.col("_metadata.file_name").alias("file"), *schema.names))
     upload_id = F.regexp_extract("file", r"^([0-9]+)\.csv$", 1).cast("bigint")
-    out = data.select(
-        upload_id.alias("upload_id"),
-        (F.col("seq") - F.col("header_seq")).alias("line_no"),
-        *[pick(name).alias(col) for name, col in FIELD_COLUMNS.items()])
+    out = (records.mapInArrow(by_header, f"file string, line_no long, {', '.join(f'{c} string' for c in FIELD_COLUMNS.values())}")
+           .withColumn("upload_id", upload_id))
     if uploads is not None:
         out = out.join(uploads.select("upload_id", "ledger_id"), "upload_id", "left")
     else:

@@ -143,6 +143,21 @@ def test_csv_reader_keeps_fields_past_the_sixth(spark, root):
     assert (row.date_raw, row.amount_raw, row.memo_raw) == ("2024-03-01", "-10.00", "paid late")
 
 
+def test_csv_reader_reads_each_file_once_and_moves_no_record(spark, root):
+    folder = os.path.join(root, "csv")
+    os.makedirs(folder)
+    for upload_id, header in ((31, "Date,Amount"), (32, "Amount,Date")):  # made-up exports, longer than a batch
+        with open(os.path.join(folder, f"{upload_id}.csv"), "w", encoding="utf-8") as f:
+            f.write("\n".join([header, *(f"{i},{i}" if i % 2 else f"{header[0]}{i}," for i in range(1, 25_001))]))
+    rows = read_ledger_csv(spark, folder)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan csv") == 1 and "Exchange" not in plan
+    got = {(r.upload_id, r.line_no): (r.date_raw, r.amount_raw) for r in rows.collect()}
+    assert len(got) == 50_000
+    assert got[31, 24_999] == got[32, 24_999] == ("24999", "24999")
+    assert got[31, 25_000] == ("D25000", None) and got[32, 25_000] == (None, "A25000")
+
+
 def test_csv_reader_maps_fields_by_header(spark, root):
     folder = os.path.join(root, "csv")
     os.makedirs(folder)
