@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import cut
+from ledgerlens.llm.components import saved
 from ledgerlens.llm.words import BASE, INVERSE, mix, powers, runs, word_hashes
 
 MIN_WORDS = 50
@@ -50,9 +50,15 @@ def minimisers(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarr
     return at, found[at]
 
 
-def around(hashes: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit codes of the words from each position on, and of those before it, nearest first; 0 past the text's ends."""
-    codes = np.maximum(hashes >> np.uint64(48), np.uint64(1)).astype(">u2")
+def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``codes`` of each text: 16 bits for each word, never 0. They are a fraction of the text, so they are moved instead of it."""
+    for batch in batches:
+        codes = [np.maximum(h >> np.uint64(48), np.uint64(1)).astype(">u2").tobytes() for h in word_hashes(batch["text"]).each()]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "codes": pa.array(codes, pa.binary())})
+
+
+def around(codes: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words from each position on, and of those before it, nearest first; 0 past the text's ends."""
     padded = np.concatenate((np.zeros(words, ">u2"), codes, np.zeros(words, ">u2")))
     step = np.arange(words)
     return padded[at[:, None] + words + step], padded[at[:, None] + words - 1 - step]
@@ -99,22 +105,23 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(pa.array(places)), "at": pa.array(np.concatenate([at for at, _ in found]), pa.int64()),
                                               "run": pa.array(np.concatenate([r for _, r in found]).view(np.int64))})
 
-    anchors = cut(rows.mapInArrow(anchored, f"doc_id {kind}, at long, run long"))
+    anchors = saved(rows.mapInArrow(anchored, f"doc_id {kind}, at long, run long"), "anchors")
     twice = anchors.groupBy("run").count().where("count > 1").select("run")
     places = anchors.join(twice, "run").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, hashes, places in zip(batch["doc_id"], word_hashes(batch["text"]).each(), batch["places"], strict=True):
-                places = places.values.to_numpy()
+            for doc, codes, places in zip(batch["doc_id"], batch["codes"], batch["places"], strict=True):
+                codes, places = np.frombuffer(codes.as_buffer(), ">u2"), places.values.to_numpy()
                 for k in range(0, len(places), 10_000):
                     at = places[k:k + 10_000]
-                    right, left = around(hashes, at[at < len(hashes)], min_words)
-                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc.as_py()] * len(right)), "at": pa.array(at[at < len(hashes)], pa.int64()),
+                    right, left = around(codes, at[at < len(codes)], min_words)
+                    yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc.as_py()] * len(right)), "at": pa.array(at[at < len(codes)], pa.int64()),
                                                       "suffix": pa.array([r.tobytes() for r in right], pa.binary()), "before": pa.array([r.tobytes() for r in left], pa.binary())})
 
     whole, columns = f"doc_id {kind}, at long, suffix binary, before binary", ["doc_id", "at", "suffix", "before", "end", "stretch"]
-    suffix = cut(rows.join(places, "doc_id").mapInArrow(suffixes, whole))
+    coded = rows.mapInArrow(word_codes, f"doc_id {kind}, codes binary")
+    suffix = saved(coded.join(places, "doc_id").mapInArrow(suffixes, whole), "suffixes")
 
     def edge(row: pa.RecordBatch) -> pa.RecordBatch:
         return row.append_column("end", pa.nulls(1, pa.int64())).append_column("stretch", pa.nulls(1, pa.int64()))
@@ -150,10 +157,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str = "d
 
     order = ["suffix", "before", "doc_id", "at"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = cut(suffix.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(compared, f"{whole}, end long, stretch long"))
+    found = saved(suffix.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(compared, f"{whole}, end long, stretch long"), "passages")
     edges = (found.where("end is null").drop("end", "stretch").repartition(1).sortWithinPartitions(*order)
              .mapInArrow(compared, f"{whole}, end long, stretch long").where("stretch is null"))
-    looked_up, place = found.where("stretch is not null"), F.struct("doc_id", "at")
+    looked_up, place = found.where("stretch is not null"), F.xxhash64("doc_id", "at")
     again = looked_up.groupBy("stretch").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("stretch")
     spans = found.where("stretch is null").union(edges).where("end is not null").drop("stretch").union(looked_up.join(again, "stretch").drop("stretch"))
     return merged(spans.select("doc_id", F.col("at").alias("start"), "end"))

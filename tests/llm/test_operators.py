@@ -256,6 +256,17 @@ def test_similar_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, crowd
     assert len(got) == len(rows) and {(r.doc_id, r.line_no) for r in got if r.kept} == kept
 
 
+def test_passages_store_and_move_less_than_the_texts(spark):
+    texts = spark.createDataFrame([(i, " ".join(f"{w}-{i}-of-a-long-word" for w in range(2000))) for i in range(50)], "doc_id long, text string")
+    batch = texts.toArrow().combine_chunks().to_batches()[0]
+    moved = next(passages.word_codes(iter([batch])))
+    assert [len(c.as_py()) for c in moved["codes"]] == [2 * 2000] * 50
+    before = set(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).rglob("*"))
+    assert not passages.repeated_passages(texts).count()
+    stored = set(Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).rglob("*")) - before
+    assert 0 < sum(f.stat().st_size for f in stored if f.is_file()) < 20 * 50 * 2000 * 2 / 43 + 50_000
+
+
 def test_repeated_passages_are_found_whole(spark):
     shared = prose(1, 70)
     texts = [f"{prose(2, 30)} {shared} {prose(3, 90)}", f"{shared.upper()} {prose(4, 60)}", f"{prose(5, 200)} {' '.join(shared.split()[:45])}", None, ""]
